@@ -62,9 +62,11 @@ _LOG_SCHEMA = T.StructType([T.StructField("step", T.StringType()),
                             T.StructField("detail", T.StringType())])
 
 
-def mark_done(spark: SparkSession, log_path: str, step: str, detail: str = "") -> None:
-    """Record a finished step in the job's progress log."""
-    spark.createDataFrame([(step, detail)], _LOG_SCHEMA).coalesce(1).write.mode(
+def mark_done(spark: SparkSession, log_path: str, step: str | Sequence[str],
+              detail: str = "") -> None:
+    """Record finished steps in the job's progress log."""
+    steps = [step] if isinstance(step, str) else list(step)
+    spark.createDataFrame([(s, detail) for s in steps], _LOG_SCHEMA).coalesce(1).write.mode(
         "append").parquet(log_path)
 
 

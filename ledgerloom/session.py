@@ -9,6 +9,7 @@ from the session (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,6 +65,12 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerloom/{job}"
 
 
+def input_folder(spark: SparkSession, job: str, sf_dir: str) -> str:
+    """A stable folder for one job's tables built from one input folder."""
+    tag = hashlib.sha1(sf_dir.rstrip("/").encode()).hexdigest()[:10]
+    return f"{job_folder(spark, job)}/{tag}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{job_folder(spark, job)}/run-{uuid.uuid4().hex[:12]}"
