@@ -77,3 +77,16 @@ def done_steps(spark: SparkSession, log_path: str) -> dict[str, str]:
     except AnalysisException:
         return {}
     return {r["step"]: r["detail"] for r in rows}
+
+
+def clustered(df: DataFrame, partition_cols: Sequence[str], sort_cols: Sequence[str]) -> DataFrame:
+    """Lay rows out for a partitioned write that later key filters can skip through.
+
+    Range partitioning on the partition columns followed by the sort keys
+    gives each task a contiguous slice: a large partition value is spread over
+    several tasks (no single task writes a whole month), each task writes few
+    partition folders, and files come out sorted so Parquet statistics prune
+    row groups on the sort keys.
+    """
+    keys = [*partition_cols, *sort_cols]
+    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import SUM_TYPE, line_amount
 from ledgerloom.operators.checks import duplicate_keys
-from ledgerloom.operators.sinks import publish, read_version
+from ledgerloom.operators.sinks import clustered, publish, read_version
 from ledgerloom.plans.dimensions import calendar
 from ledgerloom.plans.facts import ORDER_FACT_CTE, order_fact
 from ledgerloom.session import input_folder
@@ -251,7 +251,8 @@ def cube_summary_table(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     summary = summary_rows(Tables(spark, sf_dir)).withColumn(
         "c_year", F.floor(F.col("datekey") / 10000).cast("int"))
     out = out_dir or input_folder(spark, "cube_summary", sf_dir)
-    return read_version(spark, out, publish(summary, out, ["c_year"])).drop("c_year")
+    laid_out = clustered(summary, ["c_year"], ["datekey", "storekey", "productkey"])
+    return read_version(spark, out, publish(laid_out, out, ["c_year"])).drop("c_year")
 
 
 def reaggregate_summary(summary: DataFrame, by: list[str]) -> DataFrame:

@@ -19,7 +19,7 @@ from ledgerloom.functions.dates import datekey, month_start, order_date
 from ledgerloom.functions.money import SUM_TYPE, cents_mean, line_amount, mean_price_half_up
 from ledgerloom.operators.keys import sequential_keys
 from ledgerloom.operators.scd import history_from_snapshots
-from ledgerloom.operators.sinks import done_steps, mark_done, publish, read_version
+from ledgerloom.operators.sinks import clustered, done_steps, mark_done, publish, read_version
 from ledgerloom.plans.common import distinct_lines
 from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
@@ -84,8 +84,9 @@ def load_order_fact(spark: SparkSession, sf_dir: str, out_dir: str | None = None
     lines with their reason; returns the fact as written."""
     t = Tables(spark, sf_dir)
     out = out_dir or input_folder(spark, "order_fact", sf_dir)
-    fact = order_fact(t).withColumn("order_month", month_start("order_date"))
-    version = publish(fact.drop("order_date"), f"{out}/fact", ["order_month"])
+    fact = clustered(order_fact(t).withColumn("order_month", month_start("order_date"))
+                     .drop("order_date"), ["order_month"], ["storekey", "productkey", "order_id"])
+    version = publish(fact, f"{out}/fact", ["order_month"])
     publish(rejected_lines(t), f"{out}/rejected")
     return read_version(spark, f"{out}/fact", version).select(*FACT_COLUMNS)
 
@@ -192,9 +193,8 @@ def write_fact_by_month(spark: SparkSession, sf_dir: str, out_dir: str | None =
     each partition's rows and revenue as read back."""
     t = Tables(spark, sf_dir)
     out = out_dir or input_folder(spark, "fact_by_month", sf_dir)
-    fact = (order_fact(t).withColumn("order_month", month_start("order_date")).drop("order_date")
-            .repartition("order_month")
-            .sortWithinPartitions("order_month", "storekey", "productkey", "order_id"))
+    fact = clustered(order_fact(t).withColumn("order_month", month_start("order_date"))
+                     .drop("order_date"), ["order_month"], ["storekey", "productkey", "order_id"])
     version = publish(fact, out, ["order_month"])
     written = read_version(spark, out, version)
     return written.groupBy("order_month").agg(
@@ -232,16 +232,21 @@ def incremental_daily_fact_load(spark: SparkSession, sf_dir: str, out_dir: str |
         staged_path = f"{out}/staged-{uuid.uuid4().hex[:8]}"
         (distinct_lines(t).filter(F.col("shipment_id").isNotNull())
          .join(orders.select("order_id", "order_date"), "order_id")
+         .transform(lambda df: clustered(df, ["order_date"], ["order_id"]))
          .write.partitionBy("order_date").parquet(staged_path))
         staged = spark.read.parquet(staged_path)
-        status_dim = status_dimension_from(t.purchases)
+        # The status keys are computed once and read back by every step.
+        status_path = f"{out}/status-{uuid.uuid4().hex[:8]}"
+        status_dimension_from(t.purchases).write.parquet(status_path)
+        status_dim = spark.read.parquet(status_path)
         for i in range(0, len(todo), days_per_step):
             chunk = todo[i:i + days_per_step]
             run = uuid.uuid4().hex[:12]
             step_lines = staged.filter(F.col("order_date").isin(chunk)).drop("order_date")
             step_orders = orders.filter(F.col("order_date").isin(chunk))
             rows = fact_rows(step_lines, step_orders).join(status_dim, "order_status", "left")
-            (rows.select(*FACT_COLUMNS, "order_date").withColumn("run_id", F.lit(run))
+            (clustered(rows.select(*FACT_COLUMNS, "order_date").withColumn("run_id", F.lit(run)),
+                       ["order_date"], ["storekey", "productkey", "order_id"])
              .write.mode("append").partitionBy("order_date", "run_id").parquet(f"{out}/fact"))
             mark_done(spark, log, [d.isoformat() for d in chunk], run)
         done = done_steps(spark, log)

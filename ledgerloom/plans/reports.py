@@ -329,9 +329,13 @@ def daily_sales(spark: SparkSession, sf_dir: str, start: dt.date = dt.date(2018,
     """Distinct orders with lines and revenue for each day of a fixed window; 0 on empty days."""
     t = Tables(spark, sf_dir)
     first = F.lit(start)
-    end = F.date_add(first, days - 1)
-    orders = (t.purchases.select("order_id", order_date().alias("sale_day"))
-              .filter(F.col("sale_day").between(first, end)))
+    # Bounds on the raw timestamp so the filter reaches the Parquet scan.
+    begin_ts = F.lit(dt.datetime.combine(start, dt.time())).cast("timestamp_ntz")
+    end_ts = F.lit(dt.datetime.combine(start + dt.timedelta(days=days), dt.time())).cast(
+        "timestamp_ntz")
+    orders = (t.purchases
+              .filter((F.col("order_datetime") >= begin_ts) & (F.col("order_datetime") < end_ts))
+              .select("order_id", order_date().alias("sale_day")))
     per_day = (orders.join(order_totals(distinct_lines(t)), "order_id")
                .groupBy("sale_day")
                .agg(F.count(F.lit(1)).alias("_orders"), F.sum("revenue").alias("_value")))

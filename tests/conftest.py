@@ -16,14 +16,11 @@ import duckdb
 import pytest
 
 from ledgerloom.session import build_session
-from ledgerloom.sources.schemas import ALL_TABLES
+from ledgerloom.sources.schemas import ALL_TABLES, SCHEMAS
 
 
 def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +42,38 @@ def sf_tiny() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture
+def make_tables(spark, tmp_path):
+    """Write small tables (lists of tuples in declared column order) to a fresh folder.
+
+    Tables not given are written empty, so every job finds all its inputs.
+    """
+    def build(tables: dict[str, list[tuple]], empty_missing: bool = True) -> str:
+        folder = str(tmp_path / f"tables-{len(os.listdir(tmp_path))}")
+        names = ALL_TABLES if empty_missing else tables.keys()
+        for name in names:
+            rows = tables.get(name, [])
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(
+                os.path.join(folder, f"{name}.parquet"))
+        return folder
+    return build
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with every table of ``folder`` registered as a view."""
     con = duckdb.connect()
     for name in ALL_TABLES:
         path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
@@ -79,6 +101,7 @@ def assert_same_rows(df, con, sql: str) -> None:
     got = rows_of_spark(df)
     want = rows_of_sql(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
-    missing = [r for r in want if r not in set(got)][:5]
-    extra = [r for r in got if r not in set(want)][:5]
+    got_set, want_set = set(got), set(want)
+    missing = [r for r in want if r not in got_set][:5]
+    extra = [r for r in got if r not in want_set][:5]
     assert not missing and not extra, f"missing {missing}\nextra {extra}"
