@@ -40,17 +40,45 @@ FROM purchases GROUP BY 1, 2
 """
 
 
+QUANTILES = (0.5, 0.9, 0.99)
+# Offsets around each quantile at which the summary proposes candidate values.
+CANDIDATE_OFFSETS = (-0.008, -0.004, -0.002, 0.0, 0.002, 0.004, 0.008)
+
+
 def approx_order_total_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of order totals per store."""
+    """Approximate median, 90th and 99th percentile of order totals per store.
+
+    The quantile summary proposes a few candidate values around each
+    quantile; a second pass counts, per store, the totals at or below each
+    candidate (one conditional count per candidate, no row is duplicated),
+    and each quantile takes the candidate whose share is closest to it.  This
+    keeps the rank error small even when many orders share one total, where
+    the summary's own answer can sit at the far end of a block of ties.
+    """
     t = Tables(spark, sf_dir)
     totals = t.purchases.select("order_id", "store_id").join(
-        order_totals(distinct_lines(t)), "order_id")
-    q = F.percentile_approx(F.col("revenue").cast("double"), [0.5, 0.9, 0.99],
-                            QUANTILE_ACCURACY)
-    return totals.groupBy("store_id").agg(F.count(F.lit(1)).cast("long").alias("orders"),
-                                          q.alias("_q")).select(
-        "store_id", "orders", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"),
-        F.col("_q")[2].alias("p99"))
+        order_totals(distinct_lines(t)), "order_id").select(
+        "store_id", F.col("revenue").cast("double").alias("total"))
+    grid = [min(max(q + d, 0.0), 1.0) for q in QUANTILES for d in CANDIDATE_OFFSETS]
+    sketch = totals.groupBy("store_id").agg(
+        F.percentile_approx("total", grid, QUANTILE_ACCURACY).alias("_c"))
+    candidates = sketch.select("store_id", *[F.col("_c")[i].alias(f"_c{i}")
+                                             for i in range(len(grid))])
+    ranks = totals.join(candidates, "store_id").groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        *[F.first(f"_c{i}").alias(f"_c{i}") for i in range(len(grid))],
+        *[F.count(F.when(F.col("total") <= F.col(f"_c{i}"), 1)).alias(f"_r{i}")
+          for i in range(len(grid))])
+    picks = []
+    per_q = len(CANDIDATE_OFFSETS)
+    for qi, q in enumerate(QUANTILES):
+        options = [F.struct(F.abs(F.col(f"_r{i}") / F.col("orders") - F.lit(q)).alias("err"),
+                            F.abs(F.lit(grid[i] - q)).alias("offset"),
+                            F.col(f"_c{i}").alias("value"))
+                   for i in range(qi * per_q, (qi + 1) * per_q)]
+        picks.append(F.array_min(F.array(*options))["value"])
+    return ranks.select("store_id", F.col("orders").cast("long"),
+                        picks[0].alias("p50"), picks[1].alias("p90"), picks[2].alias("p99"))
 
 
 # Exact order totals per store, for checking the rank error of the estimates.

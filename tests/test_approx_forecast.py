@@ -33,7 +33,7 @@ def test_percentiles_within_rank_error(spark, sf_small):
         assert row["orders"] == len(values)
         for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
             share = sum(v <= row[col] for v in values) / len(values)
-            assert abs(share - q) <= 0.01 + 1 / len(values)
+            assert abs(share - q) <= 0.01 + 1e-9
 
 
 def test_forecast_beats_naive_baselines_on_a_held_out_month(spark, sf_small):
@@ -41,11 +41,16 @@ def test_forecast_beats_naive_baselines_on_a_held_out_month(spark, sf_small):
     last = units.agg(F.max("month")).first()[0]
     held_out = last - 1
     predicted = forecast.forecast_from(units, held_out - 1)
-    actual = units.filter(F.col("month") == held_out).select("product_id", "store_id",
-                                                              F.col("units").alias("actual"))
-    joined = predicted.join(actual, ["product_id", "store_id"], "full").fillna(
-        {"forecast_units": 0.0, "actual": 0, "last_3_month_units": 0})
+    key = ["product_id", "store_id"]
+    actual = units.filter(F.col("month") == held_out).select(*key, F.col("units").alias("actual"))
+    previous = units.filter(F.col("month") == held_out - 1).select(
+        *key, F.col("units").alias("previous"))
+    joined = predicted.join(actual, key, "full").join(previous, key, "left").fillna(
+        {"forecast_units": 0.0, "actual": 0, "previous": 0})
     err = joined.agg(
         F.sum(F.abs(F.col("forecast_units") - F.col("actual"))).alias("model"),
-        F.sum(F.col("actual")).alias("zero")).first()
-    assert err["model"] < err["zero"]
+        F.sum(F.abs(F.col("previous") - F.col("actual"))).alias("last_month"),
+        F.sum("forecast_units").alias("forecast_total"),
+        F.sum("actual").alias("actual_total")).first()
+    assert err["model"] < err["last_month"]
+    assert abs(err["forecast_total"] - err["actual_total"]) <= 0.2 * err["actual_total"]

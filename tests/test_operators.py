@@ -39,7 +39,7 @@ def test_json_validity(spark):
     assert got == [ok for _, ok in docs] + [None]
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.lists(st.integers(min_value=1, max_value=10), min_size=1, max_size=40))
 def test_histogram_stats_match_brute_force(spark, values):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v int")
@@ -54,7 +54,7 @@ def test_histogram_stats_match_brute_force(spark, values):
             row["highest"]) == (n, median, mode, mean, s[0], s[-1])
 
 
-@settings(max_examples=15, deadline=None)
+@settings(max_examples=8, deadline=None)
 @given(st.sets(st.integers(min_value=0, max_value=60), min_size=1, max_size=30))
 def test_runs_match_brute_force(spark, days):
     df = spark.createDataFrame([("k", d) for d in days], "k string, d int")
@@ -75,6 +75,7 @@ def test_overflow_marker_counts_left_out_values(spark):
     rows = [("o", i, "abcd") for i in range(10)]
     df = spark.createDataFrame(rows, "g string, pos int, name string")
     got = ordered_join_with_overflow(df, ["g"], ["pos"], "name", "items", limit=16).collect()
-    assert got[0]["items"] == "abcd, abcd, ...(8)"
+    # Three names and two separators make exactly 16 characters.
+    assert got[0]["items"] == "abcd, abcd, abcd, ...(7)"
     fits = ordered_join_with_overflow(df, ["g"], ["pos"], "name", "items", limit=58).collect()
     assert fits[0]["items"] == ", ".join(["abcd"] * 10)

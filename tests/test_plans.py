@@ -8,7 +8,10 @@ from ledgerloom.plans import cube, facts, reports
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The formatted physical plan, with every scan's pushed filters and read schema."""
+    jvm = df.sparkSession.sparkContext._jvm
+    return jvm.org.apache.spark.sql.api.python.PythonSQLUtils.explainString(
+        df._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize("job", [reports.store_orders, reports.customer_order_products,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import shutil
+import time
 from decimal import Decimal
 
 from ledgerloom.plans import dimensions, facts
@@ -12,10 +14,16 @@ from ledgerloom.streaming import daily_sales, hourly_orders, order_fact, shipmen
 
 
 def _write_files(spark, folder, name, batches):
-    """One Parquet file per batch under ``<folder>/<name>.parquet/``."""
+    """One Parquet file per batch directly under ``<folder>/<name>.parquet/``."""
+    target = os.path.join(folder, f"{name}.parquet")
+    os.makedirs(target, exist_ok=True)
     for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(
-            os.path.join(folder, f"{name}.parquet", f"part-{i:03d}"))
+        scratch = os.path.join(folder, f"_scratch-{name}-{i}")
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(scratch)
+        part = [f for f in os.listdir(scratch) if f.endswith(".parquet")][0]
+        shutil.copy(os.path.join(scratch, part), os.path.join(target, f"part-{i:03d}.parquet"))
+        # Distinct modification times keep the arrival order of the files.
+        time.sleep(1.1)
 
 
 def _rows(df):
@@ -64,8 +72,11 @@ def test_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     src = str(tmp_path / "src")
     base = dt.datetime(2019, 6, 1, 10)
     first = [(i, base + dt.timedelta(hours=i), 1, "COMPLETE", 1) for i in range(6)]
+    more = [(50, base + dt.timedelta(hours=6), 1, "COMPLETE", 1)]
     late = [(100, base, 1, "COMPLETE", 1)]
-    _write_files(spark, src, "purchases", [first, late])
+    # Spark judges lateness against the watermark of the batch before, so the
+    # late order comes two batches after the rows that moved the watermark.
+    _write_files(spark, src, "purchases", [first, more, late])
     got = hourly_orders.stream_store_hourly_orders(spark, src, str(tmp_path / "out"),
                                                    max_files_per_trigger=1)
     counts = {r["hour_start"]: r["orders"] for r in got.collect()}
