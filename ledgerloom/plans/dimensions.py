@@ -38,6 +38,29 @@ def calendar(spark: SparkSession, start_year: int, end_year: int) -> DataFrame:
     return spine.select(*[c.alias(n) for n, c in calendar_columns("d").items()])
 
 
+def calendar_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The calendar dimension for every year in which an order falls."""
+    years = Tables(spark, sf_dir).purchases.agg(
+        F.min(F.year("order_datetime")).alias("lo"), F.max(F.year("order_datetime")).alias("hi"))
+    bounds = years.first()
+    if bounds["lo"] is None:
+        return calendar(spark, 2000, 2000).limit(0)
+    return calendar(spark, int(bounds["lo"]), int(bounds["hi"]))
+
+
+CALENDAR_DIMENSION_SQL = """
+WITH b AS (SELECT make_date(min(year(order_datetime)), 1, 1) AS f,
+                  make_date(max(year(order_datetime)), 12, 31) AS l FROM purchases),
+d AS (SELECT CAST(b.f + CAST(i AS INTEGER) AS DATE) AS d FROM b, range(0, (SELECT l - f + 1 FROM b)) t(i))
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS datekey, d AS date_value,
+       CAST(year(d) AS INTEGER) AS c_year, CAST(quarter(d) AS INTEGER) AS c_qtr,
+       CAST(month(d) AS INTEGER) AS c_month, CAST(day(d) AS INTEGER) AS day,
+       CAST(date_trunc('month', d) AS DATE) AS start_of_month, last_day(d) AS end_of_month,
+       strftime(d, '%B') AS month_name, strftime(d, '%A') AS day_of_week_name
+FROM d
+"""
+
+
 def order_date_spine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per day from the first to the last order date, flagged when it has orders."""
     orders = Tables(spark, sf_dir).purchases.select(order_date().alias("day"))

@@ -607,3 +607,86 @@ WITH {_REVIEWS_CTE}
 SELECT product_id, review_index, rating, review FROM e
 WHERE regexp_matches(lower(review), '(^|[^[:alpha:]])tempa([^[:alpha:]]|$)')
 """
+
+
+# -------------------------------------------------------- cohorts and growth
+
+def customer_cohort_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Share of each first-order month's customers who order again N months later.
+
+    Orders are reduced to one row per customer and month before anything is
+    joined, so a customer who orders very often weighs no more than one row
+    per month.
+    """
+    t = Tables(spark, sf_dir)
+    active = t.purchases.select("customer_id", month_index("order_datetime").alias("_m")).distinct()
+    first = active.groupBy("customer_id").agg(F.min("_m").alias("_cohort"))
+    cohort_size = first.groupBy("_cohort").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    counts = (active.join(first, "customer_id")
+              .groupBy("_cohort", (F.col("_m") - F.col("_cohort")).alias("months_since_first"))
+              .agg(F.count(F.lit(1)).alias("active_customers")))
+    cohort_month = F.make_date(F.floor(F.col("_cohort") / 12).cast("int"),
+                               (F.col("_cohort") % 12 + 1).cast("int"), F.lit(1))
+    return counts.join(cohort_size, "_cohort").select(
+        cohort_month.alias("cohort_month"), F.col("months_since_first").cast("int"),
+        F.col("cohort_customers").cast("long"), F.col("active_customers").cast("long"),
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))
+
+
+CUSTOMER_COHORT_RETENTION_SQL = """
+WITH a AS (SELECT DISTINCT customer_id, year(order_datetime) * 12 + month(order_datetime) - 1 AS m
+           FROM purchases),
+f AS (SELECT customer_id, min(m) AS cohort FROM a GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS n FROM f GROUP BY cohort),
+c AS (SELECT f.cohort, a.m - f.cohort AS k, count(*) AS active FROM a JOIN f USING (customer_id)
+      GROUP BY 1, 2)
+SELECT make_date(CAST(c.cohort // 12 AS INTEGER), CAST(c.cohort % 12 + 1 AS INTEGER), 1) AS cohort_month,
+       CAST(c.k AS INTEGER) AS months_since_first, s.n::BIGINT AS cohort_customers,
+       c.active::BIGINT AS active_customers, c.active / s.n AS retention
+FROM c JOIN s USING (cohort)
+"""
+
+
+def store_month_growth(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Revenue per store and month beside the previous month and the same month a year
+    earlier, with the relative changes (NULL when the earlier month had no revenue)."""
+    t = Tables(spark, sf_dir)
+    monthly = (t.purchases.select("order_id", "store_id", month_index("order_datetime").alias("_m"))
+               .join(order_totals(distinct_lines(t)), "order_id")
+               .groupBy("store_id", "_m").agg(F.sum("revenue").alias("revenue")))
+
+    def shifted(months: int, name: str) -> DataFrame:
+        return monthly.select("store_id", (F.col("_m") + months).alias("_m"),
+                              F.col("revenue").alias(name))
+
+    joined = (monthly.join(shifted(1, "previous_month"), ["store_id", "_m"], "left")
+              .join(shifted(12, "previous_year"), ["store_id", "_m"], "left"))
+
+    def change(base: str):
+        return F.when(F.col(base) != 0, (F.col("revenue") - F.col(base)).cast("double")
+                      / F.col(base).cast("double"))
+
+    month = F.make_date(F.floor(F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int"),
+                        F.lit(1))
+    return joined.select(
+        "store_id", month.alias("order_month"), F.col("revenue").cast(SUM_TYPE),
+        F.col("previous_month").cast(SUM_TYPE), F.col("previous_year").cast(SUM_TYPE),
+        change("previous_month").alias("month_change"),
+        change("previous_year").alias("year_change"))
+
+
+STORE_MONTH_GROWTH_SQL = f"""
+WITH {LINES_CTE},
+r AS (SELECT p.store_id, year(p.order_datetime) * 12 + month(p.order_datetime) - 1 AS m,
+             sum(l.quantity * l.unit_price) AS revenue
+      FROM lines l JOIN purchases p USING (order_id) GROUP BY 1, 2)
+SELECT r.store_id, make_date(CAST(r.m // 12 AS INTEGER), CAST(r.m % 12 + 1 AS INTEGER), 1) AS order_month,
+       r.revenue::DECIMAL(38,2) AS revenue, pm.revenue::DECIMAL(38,2) AS previous_month,
+       py.revenue::DECIMAL(38,2) AS previous_year,
+       CASE WHEN pm.revenue <> 0 THEN CAST(r.revenue - pm.revenue AS DOUBLE) / CAST(pm.revenue AS DOUBLE) END
+         AS month_change,
+       CASE WHEN py.revenue <> 0 THEN CAST(r.revenue - py.revenue AS DOUBLE) / CAST(py.revenue AS DOUBLE) END
+         AS year_change
+FROM r LEFT JOIN r pm ON pm.store_id = r.store_id AND pm.m = r.m - 1
+       LEFT JOIN r py ON py.store_id = r.store_id AND py.m = r.m - 12
+"""

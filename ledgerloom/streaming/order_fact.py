@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.plans.facts import fact_rows
 from ledgerloom.session import input_folder
 from ledgerloom.streaming.sources import (land, landed_lines, landed_orders, latest_per_key,
-                                          orders_and_lines)
+                                          orders_and_lines, touched_buckets)
 
 STREAM_FACT_COLUMNS = ("order_id", "customerkey", "storekey", "productkey", "shipmentkey",
                        "datekey", "order_status", "unit_price", "quantity")
@@ -28,8 +28,11 @@ def _fact_batch(spark: SparkSession, out: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         land(batch, f"{out}/landing", batch_id)
         touched = batch.select("order_id").distinct()
-        orders = landed_orders(spark, f"{out}/landing").join(touched, "order_id", "left_semi")
-        lines = landed_lines(spark, f"{out}/landing").join(touched, "order_id", "left_semi")
+        buckets = touched_buckets(touched)
+        orders = landed_orders(spark, f"{out}/landing", buckets).join(touched, "order_id",
+                                                                      "left_semi")
+        lines = landed_lines(spark, f"{out}/landing", buckets).join(touched, "order_id",
+                                                                    "left_semi")
         rows = fact_rows(lines, orders).select(*STREAM_FACT_COLUMNS)
         rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{out}/fact")
     return process

@@ -50,28 +50,46 @@ def orders_and_lines(spark: SparkSession, base: str,
     return shape(orders, "order", ORDER_COLUMNS).unionByName(shape(lines, "line", LINE_COLUMNS))
 
 
+# Landed rows are spread over this many order-id buckets, so a micro-batch
+# that touches few orders re-reads only their buckets.
+LANDING_BUCKETS = 256
+
+
+def order_bucket(col: str = "order_id") -> F.Column:
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(LANDING_BUCKETS)).cast("int")
+
+
 def land(batch: DataFrame, landing: str, batch_id: int) -> None:
-    """Append one micro-batch to the landing area, orders and lines in their own folders."""
-    (batch.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("append").partitionBy("kind").parquet(landing))
+    """Append one micro-batch to the landing area, by kind and order-id bucket."""
+    (batch.withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", order_bucket())
+     .write.mode("append").partitionBy("kind", "bucket").parquet(landing))
+
+
+def touched_buckets(touched: DataFrame) -> list[int]:
+    """The landing buckets holding a set of order ids (at most ``LANDING_BUCKETS`` values)."""
+    return [r[0] for r in touched.select(order_bucket().alias("b")).distinct().collect()]
 
 
-def _landed(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _landed(spark: SparkSession, path: str, name: str, buckets: list[int] | None) -> DataFrame:
     schema = SCHEMAS[name]
     try:
-        return spark.read.schema(schema).parquet(path)
+        df = spark.read.parquet(path)
     except AnalysisException:  # nothing of this kind has landed yet
         return spark.createDataFrame([], schema)
+    if buckets is not None:
+        df = df.filter(F.col("bucket").isin(buckets))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def landed_orders(spark: SparkSession, landing: str) -> DataFrame:
-    """Every order landed so far, each once."""
-    return _landed(spark, f"{landing}/kind=order", "purchases").dropDuplicates(["order_id"])
+def landed_orders(spark: SparkSession, landing: str, buckets: list[int] | None = None) -> DataFrame:
+    """Every order landed so far (optionally only in some buckets), each once."""
+    return _landed(spark, f"{landing}/kind=order", "purchases", buckets).dropDuplicates(
+        ["order_id"])
 
 
-def landed_lines(spark: SparkSession, landing: str) -> DataFrame:
-    """Every order line landed so far, exact repeats once."""
-    return _landed(spark, f"{landing}/kind=line", "order_lines").dropDuplicates()
+def landed_lines(spark: SparkSession, landing: str, buckets: list[int] | None = None) -> DataFrame:
+    """Every order line landed so far (optionally only in some buckets), exact repeats once."""
+    return _landed(spark, f"{landing}/kind=line", "order_lines", buckets).dropDuplicates()
 
 
 def latest_per_key(deltas: DataFrame, key: str) -> DataFrame:

@@ -32,6 +32,8 @@ CASES = [
     (reports.store_shipment_status, reports.STORE_SHIPMENT_STATUS_SQL),
     (reports.inventory_sell_through, reports.INVENTORY_SELL_THROUGH_SQL),
     (reports.review_text_search, reports.REVIEW_TEXT_SEARCH_SQL),
+    (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
+    (reports.store_month_growth, reports.STORE_MONTH_GROWTH_SQL),
     (quality.check_not_empty, quality.CHECK_NOT_EMPTY_SQL),
     (quality.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
@@ -50,6 +52,7 @@ CASES = [
     (facts.write_fact_by_month, facts.WRITE_FACT_BY_MONTH_SQL),
     (facts.incremental_daily_fact_load, facts.INCREMENTAL_DAILY_FACT_LOAD_SQL),
     (dimensions.order_date_spine, dimensions.ORDER_DATE_SPINE_SQL),
+    (dimensions.calendar_dimension, dimensions.CALENDAR_DIMENSION_SQL),
     (dimensions.load_order_status_dimension, dimensions.LOAD_ORDER_STATUS_DIMENSION_SQL),
     (dimensions.load_shipment_dimension, dimensions.LOAD_SHIPMENT_DIMENSION_SQL),
     (dimensions.store_history_changes, dimensions.STORE_HISTORY_CHANGES_SQL),
