@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,8 +22,18 @@ def top_k_with_rank(agg: DataFrame, k: int, order: Sequence[Column], rank_measur
     ``rank_col`` = 1 + number of rows of ``agg`` whose ``rank_measure`` is strictly greater.
 
     ``order`` must be a total order (include a tie-breaker).  Only the k
-    winners reach the driver.
+    winners reach the driver.  ``agg`` is kept (memory, then disk) for the two
+    passes, so its input is read once; a lost block is rebuilt from lineage.
     """
+    agg = agg.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _top_k_with_rank(agg, k, order, rank_measure, rank_col, columns)
+    finally:
+        agg.unpersist()
+
+
+def _top_k_with_rank(agg: DataFrame, k: int, order: Sequence[Column], rank_measure: str,
+                     rank_col: str, columns: Sequence[str]) -> DataFrame:
     winners = agg.orderBy(*order).limit(k).collect()
     spark = agg.sparkSession
     fields = [f for f in agg.schema.fields if f.name in columns]
