@@ -336,13 +336,28 @@ def unresolved_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def revenue_by_product_version(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Fact revenue and quantity per product version valid on the order date."""
-    rows = resolved_fact(Tables(spark, sf_dir))
-    return rows.groupBy("product_id", F.col("product_version_start").alias("version_start")).agg(
-        F.first("_list_price").alias("list_price"),
-        F.count(F.lit(1)).cast("long").alias("fact_rows"),
-        F.sum("quantity").cast("long").alias("quantity"),
-        F.sum(line_amount("quantity", "unit_price")).cast(SUM_TYPE).alias("revenue"))
+    """Fact revenue and quantity per product version valid on the order date.
+
+    Fact rows are summed per product and day before they meet the versions,
+    so the validity-range join sees one row per product and day; no
+    surrogate keys are needed, since versions are named by their start date.
+    """
+    t = Tables(spark, sf_dir)
+    daily = fact_rows(distinct_lines(t), t.purchases).groupBy("productkey", "order_date").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("quantity").alias("_qty"),
+        F.sum(line_amount("quantity", "unit_price")).alias("_revenue"))
+    versions = _valid_on(history_from_snapshots(t.goods_snapshots, "product_id",
+                                                PRODUCT_ATTRIBUTES), "product_id", "p")
+    d = F.col("order_date")
+    valid = ((daily["productkey"] == versions["_p_id"]) & (F.col("_p_start_date") <= d)
+             & (F.col("_p_end_date").isNull() | (d <= F.col("_p_end_date"))))
+    rows = daily.join(versions, valid, "left")
+    return rows.groupBy(F.col("productkey").alias("product_id"),
+                        F.col("_p_start_date").alias("version_start")).agg(
+        F.first("_p_unit_price").alias("list_price"),
+        F.sum("_rows").cast("long").alias("fact_rows"),
+        F.sum("_qty").cast("long").alias("quantity"),
+        F.sum("_revenue").cast(SUM_TYPE).alias("revenue"))
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import dd_mon_yyyy, month_index, month_start, order_date
@@ -22,9 +22,12 @@ from ledgerloom.functions.money import SUM_TYPE, line_amount, money_sum, round_h
 from ledgerloom.functions.reviews import review_rating, review_text, reviews_array
 from ledgerloom.operators.ranking import top_k_with_rank
 from ledgerloom.operators.runs import consecutive_runs
+from ledgerloom.operators.scd import history_from_snapshots
 from ledgerloom.operators.stats import histogram_stats, value_histogram
 from ledgerloom.operators.text import ordered_join_with_overflow
 from ledgerloom.plans.common import distinct_lines, order_totals
+from ledgerloom.plans.dimensions import PRODUCT_HISTORY_SQL
+from ledgerloom.sources.schemas import PRODUCT_ATTRIBUTES
 from ledgerloom.sources.tables import Tables
 
 # Common table expression for reference SQL: order lines without exact repeats.
@@ -690,3 +693,77 @@ SELECT r.store_id, make_date(CAST(r.m // 12 AS INTEGER), CAST(r.m % 12 + 1 AS IN
 FROM r LEFT JOIN r pm ON pm.store_id = r.store_id AND pm.m = r.m - 1
        LEFT JOIN r py ON py.store_id = r.store_id AND py.m = r.m - 12
 """
+
+
+# ----------------------------------------------------------------- price audit
+
+def product_price_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per product, the price paid on its order lines against the list price of the
+    product version valid on the order date.
+
+    Lines (exact repeats once) of known orders are reduced to one row per
+    product, day and price paid before they meet the product versions, so a
+    product sold on most lines still brings only one row per day and price to
+    the validity-range join.  A line is priced when a version is valid on its
+    order date and that version has a list price; ``list_value`` and
+    ``paid_value`` cover priced lines only, and ``discount_share`` is the part
+    of the list value not paid (NULL when the list value is 0).
+    """
+    t = Tables(spark, sf_dir)
+    sold = (distinct_lines(t)
+            .join(t.purchases.select("order_id", order_date().alias("order_date")), "order_id")
+            .groupBy("product_id", "order_date", F.col("unit_price").alias("paid"))
+            .agg(F.count(F.lit(1)).alias("_n"), F.sum("quantity").alias("_qty")))
+    versions = history_from_snapshots(t.goods_snapshots, "product_id", PRODUCT_ATTRIBUTES).select(
+        F.col("product_id").alias("_v_id"), F.col("unit_price").alias("list_price"),
+        "start_date", "end_date")
+    valid = ((sold["product_id"] == versions["_v_id"])
+             & (F.col("start_date") <= F.col("order_date"))
+             & (F.col("end_date").isNull() | (F.col("order_date") <= F.col("end_date"))))
+    priced = sold.join(versions, valid, "left").withColumn(
+        "_priced", F.col("list_price").isNotNull())
+
+    def lines_where(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("_n")).otherwise(0)).cast("long")
+
+    def value_of(price: str) -> Column:
+        return money_sum(F.when(F.col("_priced"), line_amount("_qty", price)))
+
+    totals = priced.groupBy("product_id").agg(
+        F.sum("_n").cast("long").alias("lines"),
+        lines_where(F.col("_priced")).alias("priced_lines"),
+        lines_where(F.col("paid") < F.col("list_price")).alias("below_list_lines"),
+        lines_where(F.col("paid") == F.col("list_price")).alias("at_list_lines"),
+        lines_where(F.col("paid") > F.col("list_price")).alias("above_list_lines"),
+        value_of("list_price").alias("list_value"),
+        value_of("paid").alias("paid_value"))
+    discount = F.col("list_value") - F.col("paid_value")
+    return totals.select(
+        "*", discount.cast(SUM_TYPE).alias("discount_value"),
+        F.when(F.col("list_value") != 0,
+               F.round(discount.cast("double") / F.col("list_value").cast("double"), 4))
+        .alias("discount_share"))
+
+
+PRODUCT_PRICE_DRIFT_SQL = f"""
+WITH {LINES_CTE},
+v AS ({PRODUCT_HISTORY_SQL}),
+s AS (SELECT l.product_id, CAST(p.order_datetime AS DATE) AS d, l.unit_price AS paid, l.quantity
+      FROM lines l JOIN purchases p USING (order_id)),
+j AS (SELECT s.*, v.unit_price AS list_price, v.unit_price IS NOT NULL AS priced
+      FROM s LEFT JOIN v ON v.product_id = s.product_id AND v.start_date <= s.d
+                          AND (v.end_date IS NULL OR s.d <= v.end_date)),
+a AS (SELECT product_id, count(*)::BIGINT AS lines,
+             count(*) FILTER (WHERE priced)::BIGINT AS priced_lines,
+             count(*) FILTER (WHERE paid < list_price)::BIGINT AS below_list_lines,
+             count(*) FILTER (WHERE paid = list_price)::BIGINT AS at_list_lines,
+             count(*) FILTER (WHERE paid > list_price)::BIGINT AS above_list_lines,
+             sum(list_price * quantity) FILTER (WHERE priced)::DECIMAL(38,2) AS list_value,
+             sum(paid * quantity) FILTER (WHERE priced)::DECIMAL(38,2) AS paid_value
+      FROM j GROUP BY product_id)
+SELECT *, (list_value - paid_value)::DECIMAL(38,2) AS discount_value,
+       CASE WHEN list_value <> 0
+            THEN round(CAST(list_value - paid_value AS DOUBLE) / CAST(list_value AS DOUBLE), 4) END
+         AS discount_share
+FROM a
+"""

@@ -34,6 +34,7 @@ CASES = [
     (reports.review_text_search, reports.REVIEW_TEXT_SEARCH_SQL),
     (reports.customer_cohort_retention, reports.CUSTOMER_COHORT_RETENTION_SQL),
     (reports.store_month_growth, reports.STORE_MONTH_GROWTH_SQL),
+    (reports.product_price_drift, reports.PRODUCT_PRICE_DRIFT_SQL),
     (quality.check_not_empty, quality.CHECK_NOT_EMPTY_SQL),
     (quality.check_primary_key, quality.CHECK_PRIMARY_KEY_SQL),
     (quality.check_unique, quality.CHECK_UNIQUE_SQL),
