@@ -112,3 +112,34 @@ def test_word_search_is_whole_word_and_case_insensitive(spark, make_tables):
     folder = make_tables({"goods": [_good(1, "Hat", doc)]})
     got = sorted(r["review_index"] for r in reports.review_text_search(spark, folder).collect())
     assert got == [0, 2]
+
+
+def test_price_drift_uses_the_version_valid_on_the_order_day(spark, make_tables):
+    def snap(pid, price, day):
+        return (pid, "Hat", None if price is None else Decimal(price), None, None, None, None, day)
+
+    jan, feb, mar = dt.date(2019, 1, 1), dt.date(2019, 2, 1), dt.date(2019, 3, 1)
+    # Product 1 lists at 10.00, then 12.00, then leaves the catalogue; product 2 has no price.
+    snapshots = [snap(1, "10.00", jan), snap(1, "12.00", feb), snap(2, None, jan),
+                 snap(2, None, feb), snap(2, None, mar)]
+    order_days = {1: dt.datetime(2018, 12, 31, 12), 2: dt.datetime(2019, 1, 31, 23),
+                  3: dt.datetime(2019, 2, 1), 4: dt.datetime(2019, 3, 5), 5: dt.datetime(2019, 2, 10)}
+    lines = [(1, 1, 1, Decimal("9.00"), 1, None),    # before the first extract: unpriced
+             (2, 1, 1, Decimal("9.00"), 2, None),    # last day of the 10.00 version: below
+             (2, 2, 2, Decimal("5.00"), 1, None),    # no list price: unpriced
+             (3, 1, 1, Decimal("12.00"), 1, None),   # at list
+             (3, 1, 1, Decimal("12.00"), 1, None),   # exact repeat, counted once
+             (4, 1, 1, Decimal("13.00"), 1, None),   # after the product left: unpriced
+             (5, 1, 1, Decimal("12.50"), 2, None),   # above list
+             (99, 1, 1, Decimal("1.00"), 1, None)]   # unknown order: not a sale
+    folder = make_tables({
+        "goods_snapshots": snapshots, "order_lines": lines,
+        "purchases": [(o, ts, 1, "COMPLETE", 1) for o, ts in order_days.items()]})
+    got = {r["product_id"]: r.asDict() for r in reports.product_price_drift(spark, folder).collect()}
+    assert got[1] == {"product_id": 1, "lines": 5, "priced_lines": 3, "below_list_lines": 1,
+                      "at_list_lines": 1, "above_list_lines": 1, "list_value": Decimal("56.00"),
+                      "paid_value": Decimal("55.00"), "discount_value": Decimal("1.00"),
+                      "discount_share": 0.0179}
+    assert got[2] == {"product_id": 2, "lines": 1, "priced_lines": 0, "below_list_lines": 0,
+                      "at_list_lines": 0, "above_list_lines": 0, "list_value": None,
+                      "paid_value": None, "discount_value": None, "discount_share": None}
