@@ -99,11 +99,13 @@ def approx_frequent_products(spark: SparkSession, sf_dir: str,
     """
     lines = distinct_lines(Tables(spark, sf_dir)).select("product_id")
     per_product = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    # N is one scalar; the threshold it sets is applied on the executors.
-    n = lines.count()
-    return per_product.filter(F.col("lines_estimate") >= F.lit(min_share * n)).select(
+    # N is a scalar subquery over the per-product counts, so the lines are
+    # read and deduplicated once for both; the threshold is applied on the
+    # executors.
+    n = per_product.agg(F.sum("lines_estimate")).scalar()
+    return per_product.filter(F.col("lines_estimate") >= F.lit(min_share) * n).select(
         "product_id", F.col("lines_estimate").cast("long"),
-        (F.col("lines_estimate") / F.lit(float(max(n, 1)))).alias("share"))
+        (F.col("lines_estimate") / n).alias("share"))
 
 
 APPROX_FREQUENT_PRODUCTS_SQL = """
