@@ -9,7 +9,7 @@ is densified over the calendar and no window spans a hot product.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import month_index
@@ -29,13 +29,18 @@ def monthly_units(t: Tables) -> DataFrame:
             .agg(F.sum("quantity").cast("long").alias("units")))
 
 
-def forecast_from(units: DataFrame, last_month: int) -> DataFrame:
-    """Forecast for ``last_month + 1`` from monthly units up to ``last_month``."""
-    target = last_month + 1
+def forecast_from(units: DataFrame, last_month: int | Column) -> DataFrame:
+    """Forecast for ``last_month + 1`` from monthly units up to ``last_month``.
+
+    ``last_month`` is a month index, given as a number or as a scalar column
+    (for example a scalar subquery over the units themselves).
+    """
+    last = F.lit(last_month) if isinstance(last_month, int) else last_month
+    target = last + 1
     m = F.col("month")
-    history = units.filter(m <= last_month)
+    history = units.filter(m <= last)
     per_pair = history.groupBy("product_id", "store_id").agg(
-        F.coalesce(F.sum(F.when(m > last_month - 3, F.col("units"))), F.lit(0))
+        F.coalesce(F.sum(F.when(m > last - 3, F.col("units"))), F.lit(0))
         .alias("last_3_month_units"),
         F.coalesce(F.sum(F.when(m == target - 12, F.col("units"))), F.lit(0))
         .alias("same_month_last_year_units"),
@@ -44,7 +49,8 @@ def forecast_from(units: DataFrame, last_month: int) -> DataFrame:
     seasonal_ok = F.col("_first") <= target - 12
     forecast = F.when(seasonal_ok, (1 - SEASONAL_WEIGHT) * recent
                       + SEASONAL_WEIGHT * F.col("same_month_last_year_units")).otherwise(recent)
-    forecast_month = F.make_date(F.lit(target // 12), F.lit(target % 12 + 1), F.lit(1))
+    forecast_month = F.make_date(F.floor(target / 12).cast("int"),
+                                 (target % 12 + 1).cast("int"), F.lit(1))
     return per_pair.select(
         "product_id", "store_id", forecast_month.alias("forecast_month"),
         forecast.cast("double").alias("forecast_units"),
@@ -53,9 +59,10 @@ def forecast_from(units: DataFrame, last_month: int) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Forecast next month's units per product and store from the whole order history."""
+    """Forecast next month's units per product and store from the whole order history.
+
+    The last month with sales is a scalar subquery over the monthly units, so
+    the lines are read once for both (with no sales there is no forecast).
+    """
     units = monthly_units(Tables(spark, sf_dir))
-    last = units.agg(F.max("month")).first()[0]
-    if last is None:
-        return forecast_from(units, 0).limit(0)
-    return forecast_from(units, int(last))
+    return forecast_from(units, units.agg(F.max("month")).scalar())
