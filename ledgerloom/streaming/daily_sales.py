@@ -1,47 +1,72 @@
 """Daily distinct orders and revenue maintained from the order and line streams.
 
 No watermark: a row dated however far back still updates its day.  Each
-micro-batch lands its rows, finds the days of the orders it touched, and
-recomputes those days from everything landed so far; the result log keeps
-one entry per (day, batch) and the current table takes each day's newest.
+micro-batch lands its rows (bucketed by order id) and recomputes only the
+orders it touched, from every landed row of those orders, re-reading just
+their landing buckets.  The per-order results go to a log partitioned by
+sale day; the days those orders fall on are then recomputed from the log,
+reading only those day partitions.  Logs keep one entry per (key, batch)
+and readers take each key's newest, so a replayed batch changes nothing.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import order_date
 from ledgerloom.functions.money import SUM_TYPE
+from ledgerloom.operators.sinks import clustered
 from ledgerloom.plans.common import order_totals
 from ledgerloom.session import input_folder
 from ledgerloom.streaming.sources import (land, landed_lines, landed_orders, latest_per_key,
-                                          orders_and_lines)
+                                          orders_and_lines, touched_buckets)
 
 
 def _daily_batch(spark: SparkSession, out: str):
+    landing, order_log = f"{out}/landing", f"{out}/orders"
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        land(batch, f"{out}/landing", batch_id)
-        orders = landed_orders(spark, f"{out}/landing").withColumn("sale_day", order_date())
+        land(batch, landing, batch_id)
         touched = batch.select("order_id").distinct()
-        days = orders.join(touched, "order_id", "left_semi").select("sale_day").distinct()
-        day_orders = orders.join(days, "sale_day", "left_semi").select("order_id", "sale_day")
-        lines = landed_lines(spark, f"{out}/landing").join(day_orders.select("order_id"),
-                                                           "order_id", "left_semi")
-        per_day = day_orders.join(order_totals(lines), "order_id").groupBy("sale_day").agg(
+        buckets = touched_buckets(touched)
+        orders = landed_orders(spark, landing, buckets).join(touched, "order_id", "left_semi")
+        lines = landed_lines(spark, landing, buckets).join(touched, "order_id", "left_semi")
+        # line_count stays NULL for an order none of whose lines has landed yet.
+        per_order = (orders.select("order_id", order_date().alias("sale_day"))
+                     .join(order_totals(lines).select("order_id", "line_count", "revenue"),
+                           "order_id", "left")
+                     .withColumn("batch_id", F.lit(batch_id))
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            # The days of one batch's orders: at most one value per calendar day.
+            days = [r[0] for r in per_order.select("sale_day").distinct().collect()]
+            if not days:
+                return
+            clustered(per_order, ["sale_day"], ["order_id"]).write.mode("append").partitionBy(
+                "sale_day").parquet(order_log)
+        finally:
+            per_order.unpersist()
+        log = spark.read.parquet(order_log).filter(F.col("sale_day").isin(days))
+        current = latest_per_key(log, "order_id").filter(F.col("line_count").isNotNull())
+        per_day = current.groupBy("sale_day").agg(
             F.count(F.lit(1)).cast("long").alias("number_of_orders"),
             F.sum("revenue").cast(SUM_TYPE).alias("value_of_orders"))
         # Days whose orders still have no line are recorded as empty so that
         # the newest entry per day always reflects the latest recomputation.
-        result = days.join(per_day, "sale_day", "left").withColumn("batch_id", F.lit(batch_id))
+        day_frame = spark.createDataFrame([(d,) for d in days], "sale_day date")
+        result = day_frame.join(per_day, "sale_day", "left").withColumn("batch_id",
+                                                                       F.lit(batch_id))
         result.write.mode("append").parquet(f"{out}/result")
     return process
 
 
-def stream_daily_sales(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the daily sales stream over what is available and return the current result."""
     out = out_dir or input_folder(spark, "stream_daily_sales", sf_dir)
-    query = (orders_and_lines(spark, sf_dir).writeStream
+    query = (orders_and_lines(spark, sf_dir, max_files_per_trigger).writeStream
              .foreachBatch(_daily_batch(spark, out))
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())

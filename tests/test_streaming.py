@@ -8,6 +8,8 @@ import shutil
 import time
 from decimal import Decimal
 
+from conftest import assert_same_rows, duck_for
+
 from ledgerloom.plans import dimensions, facts
 from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming import daily_sales, hourly_orders, order_fact, shipment_upserts
@@ -57,6 +59,19 @@ def test_daily_sales_stream_keeps_late_rows(spark, tmp_path):
                                                               Decimal("1.00"))]
 
 
+def test_daily_sales_stream_matches_the_batch_answer_across_restarts(spark, sf_tiny, tmp_path):
+    src = str(tmp_path / "src")
+    orders = spark.read.parquet(f"{sf_tiny}/purchases.parquet").orderBy("order_id").collect()
+    lines = spark.read.parquet(f"{sf_tiny}/order_lines.parquet").collect()
+    # Lines arrive first, orders later, in three files each, one file per batch.
+    _write_files(spark, src, "order_lines", [lines[i::3] for i in range(3)])
+    _write_files(spark, src, "purchases", [orders[i::3] for i in range(3)])
+    out = str(tmp_path / "out")
+    daily_sales.stream_daily_sales(spark, src, out, max_files_per_trigger=1)
+    again = daily_sales.stream_daily_sales(spark, src, out, max_files_per_trigger=1)
+    assert_same_rows(again, duck_for(sf_tiny), daily_sales.STREAM_DAILY_SALES_SQL)
+
+
 def test_shipment_upserts_equal_the_batch_load(spark, tmp_path):
     src = str(tmp_path / "src")
     _write_files(spark, src, "deliveries", [[(1, 1, 1, "A", "CREATED"), (2, 1, 1, "B", "CREATED")],
