@@ -4,8 +4,8 @@ No watermark: a row dated however far back still updates its day.  Each
 micro-batch lands its rows (bucketed by order id) and recomputes only the
 orders it touched, from every landed row of those orders, re-reading just
 their landing buckets.  The per-order results go to a log partitioned by
-sale day; the days those orders fall on are then recomputed from the log,
-reading only those day partitions.  Logs keep one entry per (key, batch)
+sale month; the days those orders fall on are then recomputed from the log,
+reading only the month partitions that hold them.  Logs keep one entry per (key, batch)
 and readers take each key's newest, so a replayed batch changes nothing.
 """
 
@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import order_date
+from ledgerloom.functions.dates import month_start, order_date
 from ledgerloom.functions.money import SUM_TYPE
 from ledgerloom.operators.sinks import clustered
 from ledgerloom.plans.common import order_totals
@@ -34,7 +34,8 @@ def _daily_batch(spark: SparkSession, out: str):
         orders = landed_orders(spark, landing, buckets).join(touched, "order_id", "left_semi")
         lines = landed_lines(spark, landing, buckets).join(touched, "order_id", "left_semi")
         # line_count stays NULL for an order none of whose lines has landed yet.
-        per_order = (orders.select("order_id", order_date().alias("sale_day"))
+        per_order = (orders.select("order_id", order_date().alias("sale_day"),
+                                   month_start().alias("sale_month"))
                      .join(order_totals(lines).select("order_id", "line_count", "revenue"),
                            "order_id", "left")
                      .withColumn("batch_id", F.lit(batch_id))
@@ -44,11 +45,13 @@ def _daily_batch(spark: SparkSession, out: str):
             days = [r[0] for r in per_order.select("sale_day").distinct().collect()]
             if not days:
                 return
-            clustered(per_order, ["sale_day"], ["order_id"]).write.mode("append").partitionBy(
-                "sale_day").parquet(order_log)
+            clustered(per_order, ["sale_month"], ["sale_day", "order_id"]).write.mode(
+                "append").partitionBy("sale_month").parquet(order_log)
         finally:
             per_order.unpersist()
-        log = spark.read.parquet(order_log).filter(F.col("sale_day").isin(days))
+        months = sorted({d.replace(day=1) for d in days})
+        log = spark.read.parquet(order_log).filter(
+            F.col("sale_month").isin(months) & F.col("sale_day").isin(days)).drop("sale_month")
         current = latest_per_key(log, "order_id").filter(F.col("line_count").isNotNull())
         per_day = current.groupBy("sale_day").agg(
             F.count(F.lit(1)).cast("long").alias("number_of_orders"),
@@ -65,7 +68,7 @@ def _daily_batch(spark: SparkSession, out: str):
 def stream_daily_sales(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the daily sales stream over what is available and return the current result."""
-    out = out_dir or input_folder(spark, "stream_daily_sales", sf_dir)
+    out = out_dir or input_folder(spark, "daily_sales_stream", sf_dir)
     query = (orders_and_lines(spark, sf_dir, max_files_per_trigger).writeStream
              .foreachBatch(_daily_batch(spark, out))
              .option("checkpointLocation", f"{out}/checkpoint")

@@ -55,7 +55,7 @@ def current_fact(spark: SparkSession, out: str) -> DataFrame:
 
 def stream_order_fact(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain the order fact from the order and line streams and return it."""
-    out = out_dir or input_folder(spark, "stream_order_fact", sf_dir)
+    out = out_dir or input_folder(spark, "order_fact_stream", sf_dir)
     run_order_fact_stream(spark, sf_dir, out)
     return current_fact(spark, out).select(*STREAM_FACT_COLUMNS)
 

@@ -1,41 +1,60 @@
 """The type 1 shipment dimension kept current from the shipments stream.
 
-Each micro-batch is merged into the current dimension by key (insert new
-shipments, overwrite address and status of known ones, delete nothing) and
-written as the dimension's next version.  The merge is idempotent, so a
-batch replayed after a stop leaves the same table.
+Each micro-batch appends its shipments, tagged with the batch id, to a change
+log; the current dimension holds, per shipment, the row of the newest batch
+that carried it (new shipments appear, known ones take the new address and
+status, nothing is deleted).  A batch therefore costs a write of its own
+rows, not a rewrite of the whole dimension, and a batch replayed after a stop
+appends exact copies that the reader merges.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.scd import scd1_merge
-from ledgerloom.operators.sinks import publish, read_latest
+from ledgerloom.operators.scd import assert_one_row_per_key
 from ledgerloom.plans.dimensions import SHIPMENT_ATTRIBUTES
 from ledgerloom.session import input_folder
+from ledgerloom.sources.schemas import SCHEMAS
 from ledgerloom.streaming.sources import read_stream
 
+DIM_COLUMNS = ("shipmentkey", *SHIPMENT_ATTRIBUTES)
 
-def _upsert(spark: SparkSession, dim_path: str):
+
+def _append_changes(changes_path: str):
     def process(batch: DataFrame, batch_id: int) -> None:
-        current = read_latest(spark, dim_path)
-        target = None if current is None else current.withColumnRenamed("shipmentkey",
-                                                                         "shipment_id")
-        merged = scd1_merge(target, batch, "shipment_id", SHIPMENT_ATTRIBUTES)
-        publish(merged.select(F.col("shipment_id").alias("shipmentkey"), *SHIPMENT_ATTRIBUTES),
-                dim_path)
+        rows = batch.select(F.col("shipment_id").alias("shipmentkey"),
+                            *SHIPMENT_ATTRIBUTES).dropDuplicates()
+        # Two different rows for one shipment in one batch have no order to settle them.
+        assert_one_row_per_key(rows, ["shipmentkey"], "micro-batch")
+        rows.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(changes_path)
     return process
 
 
+def current_shipments(spark: SparkSession, changes_path: str) -> DataFrame:
+    """The dimension as of the last finished batch: each shipment's newest row."""
+    try:
+        changes = spark.read.parquet(changes_path)
+    except AnalysisException:  # no batch has run yet
+        fields = {f.name: f.dataType for f in SCHEMAS["deliveries"].fields}
+        schema = ", ".join(f"{c} {fields['shipment_id' if c == 'shipmentkey' else c].simpleString()}"
+                           for c in DIM_COLUMNS)
+        return spark.createDataFrame([], schema)
+    newest = changes.groupBy("shipmentkey").agg(
+        F.max_by(F.struct(*SHIPMENT_ATTRIBUTES), "batch_id").alias("_row"))
+    return newest.select("shipmentkey", *[F.col(f"_row.{a}").alias(a)
+                                          for a in SHIPMENT_ATTRIBUTES])
+
+
 def stream_shipment_upserts(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert the shipments stream into the dimension, one merge per micro-batch."""
-    out = out_dir or input_folder(spark, "stream_shipments", sf_dir)
+    """Upsert the shipments stream into the dimension, one change-log append per micro-batch."""
+    out = out_dir or input_folder(spark, "shipment_change_log", sf_dir)
     query = (read_stream(spark, sf_dir, "deliveries", max_files_per_trigger).writeStream
-             .foreachBatch(_upsert(spark, f"{out}/dim"))
+             .foreachBatch(_append_changes(f"{out}/changes"))
              .option("checkpointLocation", f"{out}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_latest(spark, f"{out}/dim")
+    return current_shipments(spark, f"{out}/changes")

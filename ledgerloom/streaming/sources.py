@@ -52,7 +52,7 @@ def orders_and_lines(spark: SparkSession, base: str,
 
 # Landed rows are spread over this many order-id buckets, so a micro-batch
 # that touches few orders re-reads only their buckets.
-LANDING_BUCKETS = 256
+LANDING_BUCKETS = 64
 
 
 def order_bucket(col: str = "order_id") -> F.Column:
@@ -60,8 +60,14 @@ def order_bucket(col: str = "order_id") -> F.Column:
 
 
 def land(batch: DataFrame, landing: str, batch_id: int) -> None:
-    """Append one micro-batch to the landing area, by kind and order-id bucket."""
+    """Append one micro-batch to the landing area, by kind and order-id bucket.
+
+    Rows are rebalanced on the folder columns first, so each bucket gets few
+    files per batch; adaptive execution splits a bucket that a hot order
+    makes large and merges small ones.
+    """
     (batch.withColumn("batch_id", F.lit(batch_id)).withColumn("bucket", order_bucket())
+     .hint("rebalance", "kind", "bucket")
      .write.mode("append").partitionBy("kind", "bucket").parquet(landing))
 
 
