@@ -24,12 +24,18 @@ VERSION_COL = "load_version"
 
 
 def latest_version(spark: SparkSession, path: str) -> int | None:
-    """Highest committed version of a published table, None if it has none."""
+    """Highest committed version of a published table, None if it has none.
+
+    Read from the file listing (the ``load_version=n`` folders of the data
+    files), so no data file is opened however large the table is.
+    """
     try:
-        value = spark.read.parquet(path).agg(F.max(VERSION_COL)).first()[0]
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None
-    return int(value) if value is not None else None
+    marker = f"/{VERSION_COL}="
+    versions = [int(f.split(marker, 1)[1].split("/", 1)[0]) for f in files if marker in f]
+    return max(versions) if versions else None
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
@@ -41,8 +47,16 @@ def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
 
 
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
-    return (spark.read.parquet(path).filter(F.col(VERSION_COL) == version)
-            .drop(VERSION_COL))
+    """One version of a published table, read from its own folder only.
+
+    A version written from no rows has no folder; it is then read as the
+    table filtered to that version, which is empty with the table's columns.
+    """
+    try:
+        return spark.read.parquet(f"{path.rstrip('/')}/{VERSION_COL}={version}")
+    except AnalysisException:
+        return (spark.read.parquet(path).filter(F.col(VERSION_COL) == version)
+                .drop(VERSION_COL))
 
 
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
