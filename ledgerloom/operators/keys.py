@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.session import checkpoint_root
+
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
@@ -21,15 +23,16 @@ def sequential_keys(df: DataFrame, order_cols: Sequence[str], key_col: str,
                     start_after: int | Column = 0) -> DataFrame:
     """Add ``key_col`` = ``start_after`` + 1-based position of the row in ``order_cols`` order.
 
-    The remaining columns break ties, so the numbering is the same however
-    often the plan is recomputed (for example after a lost executor).
-    ``start_after`` may be a literal or a one-row aggregate column such as
-    the previous maximum key.
+    The remaining columns break ties.  The ranged rows are checkpointed, so the
+    offsets and the keys come from the same partitions whatever plan Spark
+    chooses and however often a task runs.  ``start_after`` may be a literal or
+    a one-row aggregate column such as the previous maximum key.
     """
+    checkpoint_root(df.sparkSession)
     order = list(order_cols) + [c for c in df.columns if c not in order_cols]
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(*order_cols).sortWithinPartitions(*order)
               .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _PART_BITS)))
+              .withColumn("_part", F.shiftright("_mid", _PART_BITS)).checkpoint())
     offsets = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
                .withColumn("_offset", F.coalesce(
                    F.sum("_n").over(Window.orderBy("_part")
