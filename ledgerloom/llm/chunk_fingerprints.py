@@ -117,7 +117,7 @@ def with_successors(docs: DataFrame) -> DataFrame:
     code = F.col("_code")
     own = F.struct(F.shiftright(code, 1).alias("range"), F.lit(False).alias("ahead"))
     before = F.struct(F.pmod(F.shiftright(code, 1) - 1, F.lit(len(begins))).alias("range"), F.lit(True).alias("ahead"))
-    return (docs.withColumn("_code", range_of("doc_id"))
+    return (docs.withColumn("_code", range_of(F.coalesce("doc_id", F.lit(int(begins[0])))))
             .select("doc_id", "text", F.explode(F.when(code % 2 == 1, F.array(own, before)).otherwise(F.array(own))).alias("_to"))
             .select("_to.range", "_to.ahead", "doc_id", "text")
             .repartition(tasks, "range").sortWithinPartitions("range", "ahead", "doc_id", "text"))

@@ -70,3 +70,10 @@ BROADCAST_ROWS = 200_000
 def broadcast_if_small(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a side of a join for broadcast if it has few rows; otherwise Spark shuffles it."""
     return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with as many underscores before it as keep it apart from the table's columns."""
+    while name.lower() in {c.lower() for c in df.columns}:
+        name = f"_{name}"
+    return name

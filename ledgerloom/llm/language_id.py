@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.documents import read_documents, row_sums, text_slices
+from ledgerloom.llm.documents import free_name, read_documents, row_sums, text_slices
 from ledgerloom.llm.pretokens import LETTER, character_classes
 
 UNDETERMINED = "und"
@@ -133,17 +133,18 @@ def _letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
-def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the winner's share of probability if each
+def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text",
+            names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """``docs`` with the predicted language and a score under the given names, the winner's share of probability if each
     language were judged by its mean code length over a few words (``CONFIDENCE_BYTES``)."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+    kept = [c for c in docs.columns if c not in names]
+    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(names[0], T.StringType()),
+                           T.StructField(names[1], T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, bits = shared.value.languages, shared.value.bits
-        names = pa.array([*languages, UNDETERMINED])
+        answers = pa.array([*languages, UNDETERMINED])
         for batch in batches:
             best, score = np.full(batch.num_rows, len(languages)), np.zeros(batch.num_rows)
             for rows in text_slices(batch.column(batch.schema.get_field_index(text_col)), SCORE_BYTES):
@@ -157,7 +158,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
                 best[rows.first:rows.last] = np.where(known, total.argmin(1), len(languages))
                 score[rows.first:rows.last] = np.where(known, share, 0)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(batch.schema.get_field_index(c)) for c in kept), names.take(pa.array(best)), pa.array(score)],
+                [*(batch.column(batch.schema.get_field_index(c)) for c in kept), answers.take(pa.array(best)), pa.array(score)],
                 schema.names)
 
     return docs.mapInArrow(run, schema)
@@ -178,6 +179,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return predict(docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text"), model).drop("text")
 
 
-def keep_identified(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def keep_identified(docs: DataFrame) -> DataFrame:
     """Drop documents whose language can't be determined; learn from the labelled ones."""
-    return predict(docs, train(docs)).filter(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    names = free_name(docs, "lang_pred"), free_name(docs, "score")
+    return predict(docs, train(docs), names=names).filter(F.col(names[0]) != UNDETERMINED).select(*docs.columns)

@@ -94,5 +94,5 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    return emit_copies(mix(sized)).select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return emit_copies(mix(whole)).select("document.*")

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.documents import broadcast_if_small, read_documents
+from ledgerloom.llm.documents import broadcast_if_small, free_name, read_documents
 from ledgerloom.session import run_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -40,10 +40,10 @@ def sha256(text: Column) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def with_place(docs: DataFrame) -> DataFrame:
-    """Add to documents read from files their id with the file and row of their content."""
-    return docs.select("*", F.struct("doc_id", F.col("_metadata.file_path").alias("file"),
-                                     F.col("_metadata.row_index").alias("row")).alias("place"))
+def place() -> Column:
+    """The id of a document read from files, with the file and row of its content."""
+    return F.struct("doc_id", F.col("_metadata.file_path").alias("file"),
+                    F.col("_metadata.row_index").alias("row")).alias("place")
 
 
 def whole_text() -> Column:
@@ -52,7 +52,7 @@ def whole_text() -> Column:
 
 def land(docs: DataFrame, inbox: str, digest: Callable[[Column], Column] = sha256) -> None:
     """Append a delivery, documents as read from files, to the stream's inbox."""
-    with_place(docs).select(digest(whole_text()).alias("digest"), "place").write.mode("append").parquet(inbox)
+    docs.select(digest(whole_text()).alias("digest"), place()).write.mode("append").parquet(inbox)
 
 
 def update_groups(spark: SparkSession, inbox: str, groups: str, checkpoint: str,
@@ -92,7 +92,7 @@ def read_groups(spark: SparkSession, groups: str) -> DataFrame:
 def compare_texts(docs: DataFrame, groups: DataFrame, digest: Callable[[Column], Column] = sha256) -> DataFrame:
     """``digest, text, place, n`` for each whole text under the digests that occur more than once."""
     hits = broadcast_if_small(groups.filter("n > 1").select("digest"))
-    return (with_place(docs).select(digest(whole_text()).alias("digest"), whole_text().alias("text"), "place")
+    return (docs.select(digest(whole_text()).alias("digest"), whole_text().alias("text"), place())
             .join(hits, "digest", "left_semi")
             .groupBy("digest", "text").agg(F.max("place").alias("place"), F.count(F.lit(1)).alias("n")))
 
@@ -119,7 +119,7 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, fo
     # Different texts under one digest: their members are told apart by the text itself.
     mixed = mixed.select("digest")
     texts = compare_texts(docs, groups, digest).join(mixed, "digest", "left_semi").withColumnRenamed("place", "keep")
-    apart = with_place(docs).select(digest(whole_text()).alias("digest"), whole_text().alias("text"), "place").join(
+    apart = docs.select(digest(whole_text()).alias("digest"), whole_text().alias("text"), place()).join(
         texts, ["digest", "text"])
     return (one_text.join(mixed, "digest", "left_anti").select("place", "digest", "keep", "n")
             .unionByName(apart.select("place", "digest", "keep", "n")))
@@ -134,5 +134,6 @@ def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """``docs``, as read from files, without the copies that don't stay."""
-    dropped = deduplicate(docs).filter(F.col("place") != F.col("keep")).select("place")
-    return with_place(docs).join(broadcast_if_small(dropped), "place", "left_anti").select(*docs.columns)
+    name = free_name(docs, "place")
+    dropped = deduplicate(docs).filter(F.col("place") != F.col("keep")).select(F.col("place").alias(name))
+    return docs.select("*", place().alias(name)).join(broadcast_if_small(dropped), name, "left_anti").select(*docs.columns)
