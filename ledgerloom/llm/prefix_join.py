@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
@@ -38,7 +38,7 @@ from ledgerloom.session import run_folder
 PERCENT = 80
 FREQUENT_SHINGLES = 500_000
 SEEN_TOGETHER = 4
-COUNT_BYTES = 16 << 20
+SHINGLED_BYTES = 1 << 20
 MEMBERS_AT_ONCE = 500
 SIGNATURE = "doc_id long, n_shingles int, low long, high long, prefix array<long>"
 
@@ -52,10 +52,11 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices(batch.column(0), COUNT_BYTES):
-                found, n = np.unique(np.concatenate(shingle_sets(rows.data, rows.offsets)), return_counts=True)
-                often = n >= SEEN_TOGETHER
-                yield pa.RecordBatch.from_arrays([pa.array(found[often].view(np.int64)), pa.array(n[often])], ["shingle", "n"])
+            sets = [s for rows in text_slices(batch.column(0), SHINGLED_BYTES) for s in shingle_sets(rows.data, rows.offsets)]
+            each = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
+            often = each[SEEN_TOGETHER - 1:] == each[:max(0, len(each) - SEEN_TOGETHER + 1)]
+            found, n = np.unique(each[SEEN_TOGETHER - 1:][often], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + SEEN_TOGETHER - 1)], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
@@ -74,10 +75,10 @@ def signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, rank = shared.value
         for batch in batches:
-            for rows in text_slices(batch.column(1)):
+            for rows in text_slices(batch.column(1), SHINGLED_BYTES):
                 sets = shingle_sets(rows.data, rows.offsets)
-                low = [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
-                high = [int(mixed(s ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+                low = [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets]
+                high = [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
                 prefixes = []
                 for s in sets:
                     size = prefix_length(len(s))
@@ -105,7 +106,7 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     key = own = None
     for batch in batches:
         a, b = [], []
-        for rows in text_slices(batch.column(3)):
+        for rows in text_slices(batch.column(3), SHINGLED_BYTES):
             for i, s in enumerate(shingle_sets(rows.data, rows.offsets), rows.first):
                 leader, share, member = (batch.column(k)[i].as_py() for k in range(3))
                 if member is None:
@@ -139,14 +140,34 @@ def verify(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .sortWithinPartitions("a", "share", F.asc_nulls_first("b")).mapInArrow(_overlaps, "a long, b long"))
 
 
-def _first_pairs(groups: DataFrame, postings: DataFrame) -> DataFrame:
+def _can_link(size_a: str, rest_a: str, size_b: str, rest_b: str) -> Column:
+    """Whether two sets that meet at their first common shingle can be similar enough.
+
+    ``rest`` counts a set's shingles from that one on.  All common ones are among
+    them, so both rests must reach the overlap that the sizes ask for.
+    """
+    overlap = PERCENT * (F.col(size_a) + F.col(size_b))
+    return (((100 + PERCENT) * F.col(rest_a) >= overlap) & ((100 + PERCENT) * F.col(rest_b) >= overlap))
+
+
+def _first_pairs(postings: DataFrame) -> DataFrame:
     """Each group with the leader that it shares most shingles with, and each leader with
-    that of the size class below."""
-    leaders = postings.groupBy("shingle", "size_class").agg(F.min("group").alias("leader"), F.count(F.lit(1)).alias("n"))
-    within = (postings.join(leaders.filter("n > 1"), ["shingle", "size_class"]).filter("`group` <> leader")
+    that of the size class below.
+
+    The leader of a shingle is the set in which the fewest rarer shingles precede it:
+    of a family of copies, the one with the fewest changes of its own.
+    """
+    leaders = (postings.groupBy("shingle", "size_class").agg(F.min(F.struct("position", "group", "size", "rest")).alias("first"))
+               .select("shingle", "size_class", F.col("first.group").alias("leader"), F.col("first.size").alias("leader_size"),
+                       F.col("first.rest").alias("leader_rest")))
+    within = (postings.join(leaders, ["shingle", "size_class"]).filter("`group` <> leader")
+              .filter(_can_link("size", "rest", "leader_size", "leader_rest"))
               .select("leader", F.col("group").alias("member")))
-    below = leaders.select("shingle", (F.col("size_class") + 1).alias("size_class"), F.col("leader").alias("lower"))
-    across = leaders.join(below, ["shingle", "size_class"]).select(F.col("lower").alias("leader"), F.col("leader").alias("member"))
+    below = leaders.select("shingle", (F.col("size_class") + 1).alias("size_class"), F.col("leader").alias("lower"),
+                           F.col("leader_size").alias("lower_size"), F.col("leader_rest").alias("lower_rest"))
+    across = (leaders.join(below, ["shingle", "size_class"])
+              .filter(_can_link("leader_size", "leader_rest", "lower_size", "lower_rest"))
+              .select(F.col("lower").alias("leader"), F.col("leader").alias("member")))
     best = Window.partitionBy("member", "kind").orderBy(F.desc("n"), "leader")
     return (within.withColumn("kind", F.lit(0)).union(across.withColumn("kind", F.lit(1)))
             .groupBy("member", "kind", "leader").agg(F.count(F.lit(1)).alias("n"))
@@ -155,25 +176,23 @@ def _first_pairs(groups: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs of sets of agreeing size that share a shingle but no component yet."""
+    """All pairs of sets that may be similar enough but are in no common component yet."""
     labelled = (sets.join(components, sets["set_id"] == components["id"], "left")
-                .select("group", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+                .select("group", "set_id", F.coalesce("component", "set_id").alias("component")))
     spans = labelled.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    met = postings.select("shingle", "group").join(spans, "group")
+    met = postings.select("shingle", "group", "size", "rest").join(spans, "group")
     open_shingles = met.groupBy("shingle").agg(F.min("least").alias("least"), F.max("most").alias("most")).filter("least <> most")
-    members = (met.select("shingle", "group").join(open_shingles.select("shingle"), "shingle")
-               .join(labelled, "group").select("shingle", "component", "set_id", "n_shingles")).checkpoint()
+    members = (met.select("shingle", "group", "size", "rest").join(open_shingles.select("shingle"), "shingle")
+               .join(labelled, "group").select("shingle", "component", "set_id", "size", "rest")).checkpoint()
     # Components are paired first: members of one component never meet.
-    sides = members.groupBy("shingle", "component").agg(F.min("n_shingles").alias("small"), F.max("n_shingles").alias("large"))
-    other = sides.select("shingle", F.col("component").alias("other"), F.col("small").alias("other_small"),
-                         F.col("large").alias("other_large"))
-    met = sides.join(other, "shingle").filter(
-        (F.col("component") < F.col("other")) & (100 * F.col("large") >= PERCENT * F.col("other_small"))
-        & (100 * F.col("other_large") >= PERCENT * F.col("small"))).select("shingle", "component", "other")
-    one = members.withColumnsRenamed({"set_id": "a", "n_shingles": "n_a"})
-    two = members.withColumnsRenamed({"set_id": "b", "n_shingles": "n_b", "component": "other"})
+    sides = members.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
+    others = sides.withColumnsRenamed({"component": "other", "size": "other_size", "rest": "other_rest"})
+    met = (sides.join(others, "shingle").filter(F.col("component") < F.col("other"))
+           .filter(_can_link("size", "rest", "other_size", "other_rest")).select("shingle", "component", "other"))
+    one = members.withColumnsRenamed({"set_id": "a", "size": "size_a", "rest": "rest_a"})
+    two = members.withColumnsRenamed({"set_id": "b", "size": "size_b", "rest": "rest_b", "component": "other"})
     return (met.join(one, ["shingle", "component"]).join(two, ["shingle", "other"])
-            .filter((100 * F.col("n_a") >= PERCENT * F.col("n_b")) & (100 * F.col("n_b") >= PERCENT * F.col("n_a")))
+            .filter(_can_link("size_a", "rest_a", "size_b", "rest_b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
@@ -191,12 +210,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
     size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / PERCENT)).cast("int")
-    postings = (sets.filter("set_id = `group`")
-                .select("group", size_class.alias("size_class"), F.explode("prefix").alias("shingle")))
+    everywhere = (sets.filter("set_id = `group`")
+                  .select("group", F.col("n_shingles").alias("size"), size_class.alias("size_class"),
+                          F.posexplode("prefix").alias("position", "shingle"))
+                  .withColumn("rest", F.col("size") - F.col("position")))
+    # Most shingles occur in one group only and are left behind here.
+    meeting = everywhere.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+    everywhere.join(meeting.filter("least <> most").select("shingle"), "shingle").write.parquet(f"{folder}/postings")
+    postings = spark.read.parquet(f"{folder}/postings")
 
     texts = docs.select("doc_id", "text")
     inside = sets.filter("set_id <> `group`").select(F.col("group").alias("a"), F.col("set_id").alias("b"))
-    links = verify(_first_pairs(sets, postings).union(inside), texts).checkpoint()
+    links = verify(_first_pairs(postings).union(inside), texts).checkpoint()
     rest = verify(_remaining_pairs(postings, sets, connected_components(links)), texts)
     components = connected_components(links.union(rest))
     classes = (sets.join(components, sets["set_id"] == components["id"], "left")

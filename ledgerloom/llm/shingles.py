@@ -71,7 +71,13 @@ def shingle_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     return mixed(hashes[chosen]), np.append(0, ends)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The sorted distinct values."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """The sorted distinct shingles of each row."""
     hashes, bounds = shingle_hashes(data, offsets)
-    return [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+    return [distinct(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
