@@ -28,8 +28,12 @@ from pyspark.sql import types as T
 from ledgerloom.llm.documents import broadcast_if_small, free_name, read_documents
 from ledgerloom.session import run_folder
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would otherwise reserve megabytes each.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 PLACE = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("file", T.StringType()),
                       T.StructField("row", T.LongType())])
 LANDED = T.StructType([T.StructField("digest", T.BinaryType()), T.StructField("place", PLACE)])
@@ -66,17 +70,19 @@ def update_groups(spark: SparkSession, inbox: str, groups: str, checkpoint: str,
     if files_at_once:
         reader = reader.option("maxFilesPerTrigger", files_at_once)
     state = reader.parquet(inbox).groupBy("digest").agg(F.max("place").alias("place"), F.count(F.lit(1)).alias("n"))
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKS_DB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         query = (state.writeStream.outputMode("update").trigger(availableNow=True)
                  .option("checkpointLocation", checkpoint)
                  .foreachBatch(lambda batch, _: batch.write.mode("append").parquet(groups)).start())
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
     query.awaitTermination()
 
 
