@@ -114,7 +114,7 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None, text_col
         values = F.concat(own, minima(own, WINDOW, STEP))
         return _with(values, lambda v: F.when(F.arrays_overlap(v, wanted), verified(F.array_intersect(wanted, v))))
 
-    found = docs.select(*kept, matches(shingles(F.col(text_col))).alias("_found"))
+    found = docs.select(*kept, _with(shingles(F.col(text_col)), matches).alias("_found"))
     return found.select(*kept, F.inline_outer("_found")).filter(F.col("license").isNotNull())
 
 
