@@ -209,15 +209,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
      .withColumn("group", F.min("set_id").over(Window.partitionBy("n_shingles", F.xxhash64("prefix"))))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    size_class = F.floor(F.log(F.col("n_shingles")) / math.log(100 / PERCENT)).cast("int")
     everywhere = (sets.filter("set_id = `group`")
-                  .select("group", F.col("n_shingles").alias("size"), size_class.alias("size_class"),
-                          F.posexplode("prefix").alias("position", "shingle"))
-                  .withColumn("rest", F.col("size") - F.col("position")))
+                  .select("group", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("position", "shingle")))
     # Most shingles occur in one group only and are left behind here.
-    meeting = everywhere.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-    everywhere.join(meeting.filter("least <> most").select("shingle"), "shingle").write.parquet(f"{folder}/postings")
-    postings = spark.read.parquet(f"{folder}/postings")
+    meeting = everywhere.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
+    everywhere.join(meeting, "shingle").write.parquet(f"{folder}/postings")
+    size_class = F.floor(F.log(F.col("size")) / math.log(100 / PERCENT)).cast("int")
+    postings = (spark.read.parquet(f"{folder}/postings")
+                .withColumns({"size_class": size_class, "rest": F.col("size") - F.col("position")}))
 
     texts = docs.select("doc_id", "text")
     inside = sets.filter("set_id <> `group`").select(F.col("group").alias("a"), F.col("set_id").alias("b"))
