@@ -21,6 +21,7 @@ Everything runs on built-in functions and needs no shuffle.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,7 +85,7 @@ def minima(hashes: Column, size: int, step: int) -> Column:
 def prepare(spark: SparkSession, notices: list[tuple[str, str]]) -> list[tuple[str, list[int], list[int]]]:
     """Each notice's licence, shingles and retrieval values."""
     table = spark.range(1).select(F.explode(F.array(*(
-        F.struct(F.lit(name).alias("license"), F.lit(words).alias("words")) for name, words in notices))).alias("notice"))
+        F.struct(F.lit(name).alias("license"), F.lit(words.strip(string.punctuation + string.whitespace)).alias("words")) for name, words in notices))).alias("notice"))
     hashed = table.select("notice.license", shingles(F.col("notice.words")).alias("shingles"))
     values = F.when(F.size("shingles") < PIECE, F.col("shingles")).otherwise(minima(F.col("shingles"), PIECE, 1))
     rows = hashed.filter(F.size("shingles") > 0).select("license", "shingles", values.alias("values")).collect()

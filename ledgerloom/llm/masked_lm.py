@@ -33,7 +33,7 @@ BITS, SYMBOLS = 5, 32
 CONTEXTS = SYMBOLS ** 4
 HIDDEN = 32
 TRAINERS = 16
-ROUNDS, PASSES, BATCH, STEP = 4, 3, 1024, 0.01
+ROUNDS, PASSES, LEAST_STEPS, BATCH, STEP = 4, 3, 100, 1024, 0.01
 Parameters = dict[str, np.ndarray]
 
 
@@ -108,12 +108,13 @@ def gradients(net: Parameters, context: np.ndarray, seen: np.ndarray) -> Paramet
 
 
 def fit(net: Parameters, context: np.ndarray, seen: np.ndarray, step: float, seed: int) -> Parameters:
-    """Some passes of Adam over contexts in random order."""
+    """Some passes of Adam over contexts in random order, more of them if there are few contexts."""
     net = {k: v.copy() for k, v in net.items()}
     mean, square = ({k: np.zeros_like(v) for k, v in net.items()} for _ in range(2))
     rng, steps = np.random.default_rng(seed), 0
-    for _ in range(PASSES):
-        for rows in np.array_split(rng.permutation(len(context)), max(1, len(context) // BATCH)):
+    parts = max(1, len(context) // BATCH)
+    for _ in range(max(PASSES, -(-LEAST_STEPS // parts))):
+        for rows in np.array_split(rng.permutation(len(context)), parts):
             steps += 1
             for k, g in gradients(net, context[rows], seen[rows]).items():
                 mean[k] += 0.1 * (g - mean[k])
