@@ -36,8 +36,9 @@ def round_half_up_ratio(numerator: Column, denominator: Column, scale: int = 2)
     factor = 10 ** scale
     num = numerator.cast("decimal(38,0)")
     den = denominator.cast("decimal(38,0)")
-    q = (F.abs(num) * F.lit(2 * factor) + den) / (den * F.lit(2))
-    rounded = F.signum(num).cast("decimal(38,0)") * F.floor(q).cast("decimal(38,0)")
+    above, below = F.abs(num) * F.lit(2 * factor) + den, den * F.lit(2)
+    whole = (above - above % below) / below  # exact, where a quotient is cut to six places
+    rounded = F.signum(num).cast("decimal(38,0)") * whole.cast("decimal(38,0)")
     return F.when(den != 0, (rounded / F.lit(factor)).cast(f"decimal(38,{scale})"))
 
 

@@ -79,3 +79,11 @@ def test_overflow_marker_counts_left_out_values(spark):
     assert got[0]["items"] == "abcd, abcd, abcd, ...(7)"
     fits = ordered_join_with_overflow(df, ["g"], ["pos"], "name", "items", limit=58).collect()
     assert fits[0]["items"] == ", ".join(["abcd"] * 10)
+
+
+def test_ratio_of_large_numbers_rounds_exactly(spark):
+    from ledgerloom.functions.money import round_half_up_ratio
+
+    rows = spark.createDataFrame([(1005001, 1000001), (1005, 1000), (-1005, 1000), (1, 0)], "n long, d long")
+    got = rows.select(round_half_up_ratio(F.col("n"), F.col("d")).cast("string").alias("r")).collect()
+    assert [r["r"] for r in got] == ["1.00", "1.01", "-1.01", None]
