@@ -27,7 +27,3 @@ def order_totals(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("line_count"),
         money_sum(line_amount()).alias("revenue"),
         F.sum("quantity").cast("long").alias("quantity"))
-
-
-def tables(spark, sf_dir: str) -> Tables:
-    return Tables(spark, sf_dir)

@@ -1,4 +1,4 @@
-"""Dimension loads: calendar, order status, shipments, stores, customers, products, stock.
+"""Dimension loads: calendar, shipments, stores, customers, products, stock.
 
 Dimensions are written whole as a new version of their table (see
 ``operators.sinks``), so a load never edits rows in place and a failed load
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import calendar_columns, order_date
 from ledgerloom.operators.checks import duplicate_keys, require_rows
-from ledgerloom.operators.keys import fill_missing_ids, keys_after_max, sequential_keys
+from ledgerloom.operators.keys import fill_missing_ids, sequential_keys
 from ledgerloom.operators.scd import (assert_one_row_per_key, classify_against_previous,
                                       history_from_snapshots, scd1_merge, scd2_step,
                                       values_differ)
-from ledgerloom.operators.sinks import (done_steps, mark_done, publish, read_latest,
-                                        read_version)
+from ledgerloom.operators.sinks import (done_steps, mark_done, publish, read_all_versions,
+                                        read_latest, read_version)
+from ledgerloom.plans.common import distinct_lines
 from ledgerloom.plans.facts import customer_versions, product_versions
 from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import (CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES,
@@ -82,35 +83,6 @@ SELECT s.day, s.day_number, d.day IS NOT NULL AS has_orders FROM s LEFT JOIN d U
 """
 
 
-# -------------------------------------------------------------- order status
-
-def order_status_dimension(purchases: DataFrame, existing: DataFrame | None) -> DataFrame:
-    """Existing rows unchanged plus unseen statuses keyed above the current maximum."""
-    statuses = purchases.select("order_status").distinct()
-    if existing is None:
-        return sequential_keys(statuses, ["order_status"], "orderstatuskey").select(
-            "orderstatuskey", "order_status")
-    unseen = statuses.join(existing, "order_status", "left_anti")
-    added = keys_after_max(unseen, existing, "orderstatuskey", ["order_status"], "orderstatuskey")
-    return existing.select("orderstatuskey", "order_status").unionByName(
-        added.select("orderstatuskey", "order_status"))
-
-
-def load_order_status_dimension(spark: SparkSession, sf_dir: str,
-                                out_dir: str | None = None) -> DataFrame:
-    """Add every unseen order status to the status dimension; a rerun keeps keys."""
-    out = out_dir or input_folder(spark, "dim_order_status", sf_dir)
-    existing = read_latest(spark, out)
-    dim = order_status_dimension(Tables(spark, sf_dir).purchases, existing)
-    return read_version(spark, out, publish(dim, out))
-
-
-LOAD_ORDER_STATUS_DIMENSION_SQL = """
-SELECT row_number() OVER (ORDER BY order_status)::BIGINT AS orderstatuskey, order_status
-FROM (SELECT DISTINCT order_status FROM purchases)
-"""
-
-
 # ---------------------------------------------------------------- shipments
 
 SHIPMENT_ATTRIBUTES = ("delivery_address", "shipment_status")
@@ -118,14 +90,18 @@ SHIPMENT_ATTRIBUTES = ("delivery_address", "shipment_status")
 
 def load_shipment_dimension(spark: SparkSession, sf_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """Type 1 shipment dimension: insert new, overwrite known, keep absent shipments."""
+    """Type 1 shipment dimension: insert new, overwrite known, keep absent shipments.
+
+    The class of each shipment (new, changed, unchanged, kept) is written beside it.
+    """
     out = out_dir or input_folder(spark, "dim_shipments", sf_dir)
-    existing = read_latest(spark, out)
+    existing = read_latest(spark, f"{out}/dim")
     target = None if existing is None else existing.withColumnRenamed("shipmentkey", "shipment_id")
     merged = scd1_merge(target, Tables(spark, sf_dir).deliveries, "shipment_id",
-                        SHIPMENT_ATTRIBUTES)
-    dim = merged.select(F.col("shipment_id").alias("shipmentkey"), *SHIPMENT_ATTRIBUTES)
-    return read_version(spark, out, publish(dim, out))
+                        SHIPMENT_ATTRIBUTES).withColumnRenamed("shipment_id", "shipmentkey")
+    publish(merged.select("shipmentkey", "change_type"), f"{out}/changes")
+    dim = merged.select("shipmentkey", *SHIPMENT_ATTRIBUTES)
+    return read_version(spark, f"{out}/dim", publish(dim, f"{out}/dim"))
 
 
 LOAD_SHIPMENT_DIMENSION_SQL = """
@@ -133,11 +109,20 @@ SELECT DISTINCT shipment_id AS shipmentkey, delivery_address, shipment_status FR
 """
 
 
-def shipment_changes(spark: SparkSession, sf_dir: str, dim: DataFrame | None) -> DataFrame:
-    """Classify the shipments table against a dimension: new, changed, unchanged, kept."""
-    target = None if dim is None else dim.withColumnRenamed("shipmentkey", "shipment_id")
-    return scd1_merge(target, Tables(spark, sf_dir).deliveries, "shipment_id",
-                      SHIPMENT_ATTRIBUTES).select("shipment_id", "change_type")
+def classify_shipments(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """Label every incoming shipment against the stored dimension, before it is loaded.
+
+    ``change_type`` is 'new', 'changed' or 'unchanged'; texts are compared exactly.
+    """
+    known = stored.select("shipmentkey", F.col("delivery_address").alias("_address"),
+                          F.col("shipment_status").alias("stored_status"), F.lit(True).alias("_known"))
+    both = incoming.withColumnRenamed("shipment_id", "shipmentkey").join(known, "shipmentkey", "left")
+    moved = F.col("_known").isNotNull() & ~F.col("delivery_address").eqNullSafe(F.col("_address"))
+    change = (F.when(F.col("_known").isNull(), "new")
+              .when(moved | ~F.col("shipment_status").eqNullSafe(F.col("stored_status")), "changed")
+              .otherwise("unchanged"))
+    return both.select("shipmentkey", change.alias("change_type"), "stored_status", "shipment_status",
+                       moved.alias("address_changed"))
 
 
 # ------------------------------------------------------------------- stores
@@ -400,7 +385,7 @@ def replay_customer_history_by_extract(spark: SparkSession, sf_dir: str,
         extract = snaps.filter(F.col("snapshot_date") == F.lit(day))
         step = scd2_step(dim, extract, day, "customer_id", CUSTOMER_ATTRIBUTES, "customerkey")
         version = publish(step, f"{out}/dim")
-        mark_done(spark, log, day.isoformat(), str(version))
+        mark_done(spark, log, {day.isoformat(): str(version)})
         done[day.isoformat()] = str(version)
         dim = read_version(spark, f"{out}/dim", version)
     return replay_report(spark, out, done)
@@ -411,7 +396,7 @@ def replay_report(spark: SparkSession, out: str, done: dict[str, str]) -> DataFr
     steps = spark.createDataFrame([(d, int(v)) for d, v in done.items()],
                                   "day string, load_version int").select(
         F.to_date("day").alias("snapshot_date"), "load_version")
-    dims = spark.read.parquet(f"{out}/dim").join(F.broadcast(steps), "load_version")
+    dims = read_all_versions(spark, f"{out}/dim").join(F.broadcast(steps), "load_version")
     return dims.groupBy("snapshot_date").agg(
         F.count(F.lit(1)).cast("long").alias("versions"),
         F.count(F.when(F.col("end_date").isNull(), 1)).cast("long").alias("open_versions"),
@@ -454,14 +439,53 @@ EXTRACT_CUSTOMER_STAGE_SQL = "SELECT customer_id, email_address, full_name FROM
 
 # ---------------------------------------------------------------- inventory
 
+def stock_with_keys(stock: DataFrame) -> DataFrame:
+    """Stock rows with ``inventorykey``: the given id, or a new key above the largest."""
+    return fill_missing_ids(stock, "inventory_id", "inventorykey",
+                            ["store_id", "product_id", "product_inventory"])
+
+
 def load_inventory_dimension(spark: SparkSession, sf_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Stock dimension: supplied inventory ids kept, new keys above the largest for the
-    rest.  Also writes the (store, product) pairs listed more than once."""
+    rest.  Also writes the (store, product) pairs and the given ids listed more than once."""
     stock = Tables(spark, sf_dir).stock_levels
-    dim = fill_missing_ids(stock, "inventory_id", "inventorykey",
-                           ["store_id", "product_id", "product_inventory"]).select(
-        "inventorykey", "store_id", "product_id", "product_inventory")
+    dim = stock_with_keys(stock).select("inventorykey", "store_id", "product_id", "product_inventory")
     out = out_dir or input_folder(spark, "dim_inventory", sf_dir)
     publish(duplicate_keys(stock, ["store_id", "product_id"]), f"{out}/repeated_pairs")
+    publish(duplicate_keys(stock, ["inventory_id"]), f"{out}/repeated_ids")
     return read_version(spark, f"{out}/dim", publish(dim, f"{out}/dim"))
+
+
+def attach_inventory_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every line of a known order with the stock row of its store and product.
+
+    Where a store lists a product several times, lines take the row with the smallest
+    count, then the smallest given id, so no line is doubled.
+    """
+    t = Tables(spark, sf_dir)
+    order = [F.col("product_inventory").isNull(), F.col("product_inventory"),
+             F.col("inventory_id").isNull(), F.col("inventory_id"), F.col("inventorykey")]
+    first = F.min_by(F.struct("inventorykey", "inventory_id", "product_inventory"),
+                     F.struct(*[c.alias(f"c{i}") for i, c in enumerate(order)]))
+    stock = stock_with_keys(t.stock_levels).groupBy("store_id", "product_id").agg(first.alias("_s"))
+    lines = distinct_lines(t).join(t.purchases.select("order_id", "store_id"), "order_id")
+    return lines.join(stock, ["store_id", "product_id"], "left").select(
+        "order_id", "line_item_id", "product_id", "store_id", "quantity", "_s.inventorykey",
+        "_s.inventory_id", "_s.product_inventory")
+
+
+ATTACH_INVENTORY_KEYS_SQL = """
+WITH k AS (SELECT *, row_number() OVER (PARTITION BY inventory_id IS NULL
+                                        ORDER BY store_id, product_id, product_inventory) AS n FROM stock_levels),
+s AS (SELECT store_id, product_id, inventory_id, product_inventory,
+             coalesce(inventory_id, n + (SELECT coalesce(max(inventory_id), 0) FROM stock_levels)) AS inventorykey
+      FROM k),
+f AS (SELECT * FROM s QUALIFY row_number() OVER (
+        PARTITION BY store_id, product_id
+        ORDER BY product_inventory NULLS LAST, inventory_id NULLS LAST, inventorykey) = 1)
+SELECT l.order_id, l.line_item_id, l.product_id, p.store_id, l.quantity, f.inventorykey::BIGINT AS inventorykey,
+       f.inventory_id, f.product_inventory
+FROM (SELECT DISTINCT * FROM order_lines) l JOIN purchases p USING (order_id)
+LEFT JOIN f ON f.store_id = p.store_id AND f.product_id = l.product_id
+"""

@@ -9,8 +9,8 @@ the aggregation reuses the join's partitioning on ``order_id``.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from ledgerloom.operators.keys import sequential_keys
 from ledgerloom.operators.scd import history_from_snapshots
 from ledgerloom.operators.sinks import clustered, done_steps, mark_done, publish, read_version
 from ledgerloom.plans.common import distinct_lines
+from ledgerloom.plans.order_status import load_order_status_dimension, order_status_dimension
 from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES
 from ledgerloom.sources.tables import Tables
@@ -37,19 +38,10 @@ def route_lines(t: Tables) -> DataFrame:
     return routed.withColumn("route", route).drop("_has_order")
 
 
-def status_dimension_from(purchases: DataFrame) -> DataFrame:
-    """A fresh order status dimension: distinct statuses keyed 1.. in text order."""
-    return sequential_keys(purchases.select("order_status").distinct(), ["order_status"],
-                           "orderstatuskey").select("orderstatuskey", "order_status")
-
-
-def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Fact rows (without the status key) from distinct lines and orders."""
-    kept = lines.filter(F.col("shipment_id").isNotNull()).join(
-        orders.select("order_id", "customer_id", "store_id", "order_status", "order_datetime"),
-        "order_id")
-    grouped = kept.groupBy("order_id", "product_id", "shipment_id", "customer_id", "store_id",
-                           "order_status", order_date().alias("order_date")).agg(
+def group_fact_rows(lines: DataFrame) -> DataFrame:
+    """Fact rows (without the status key) from shipped lines that hold their order's columns."""
+    grouped = lines.groupBy("order_id", "product_id", "shipment_id", "customer_id", "store_id",
+                            "order_status", order_date().alias("order_date")).agg(
         *mean_price_half_up("unit_price"), F.sum("quantity").cast("long").alias("quantity"))
     return grouped.select(
         "order_id", F.col("customer_id").alias("customerkey"), F.col("store_id").alias("storekey"),
@@ -58,6 +50,18 @@ def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
         cents_mean().alias("unit_price"), "quantity")
 
 
+def shipped_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Lines with a shipment and a known order, with the order's columns."""
+    return lines.filter(F.col("shipment_id").isNotNull()).join(
+        orders.select("order_id", "customer_id", "store_id", "order_status", "order_datetime"),
+        "order_id")
+
+
+def fact_rows(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Fact rows (without the status key) from distinct lines and orders."""
+    return group_fact_rows(shipped_lines(lines, orders))
+
+
 FACT_COLUMNS = ("order_id", "customerkey", "storekey", "productkey", "shipmentkey", "datekey",
                 "order_status", "orderstatuskey", "unit_price", "quantity")
 
@@ -65,7 +69,7 @@ FACT_COLUMNS = ("order_id", "customerkey", "storekey", "productkey", "shipmentke
 def order_fact(t: Tables, status_dim: DataFrame | None = None) -> DataFrame:
     """The order fact with ``order_date`` (for partitioning) beside the contract columns."""
     rows = fact_rows(distinct_lines(t), t.purchases)
-    dim = status_dim if status_dim is not None else status_dimension_from(t.purchases)
+    dim = status_dim if status_dim is not None else order_status_dimension(t.purchases, None)
     return rows.join(dim, "order_status", "left").select(*FACT_COLUMNS, "order_date")
 
 
@@ -79,12 +83,18 @@ def order_fact_frame(spark: SparkSession, sf_dir: str) -> DataFrame:
     return order_fact(Tables(spark, sf_dir)).select(*FACT_COLUMNS)
 
 
-def load_order_fact(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_order_fact(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                    status_dir: str | None = None) -> DataFrame:
     """Replace the order fact whole (partitioned by order month) and write the rejected
-    lines with their reason; returns the fact as written."""
+    lines with their reason; returns the fact as written.
+
+    Status keys are those of the stored status dimension in ``status_dir``, to which
+    unseen statuses are added first.
+    """
     t = Tables(spark, sf_dir)
+    statuses = load_order_status_dimension(spark, sf_dir, status_dir)
     out = out_dir or input_folder(spark, "order_fact", sf_dir)
-    fact = clustered(order_fact(t).withColumn("order_month", month_start("order_date"))
+    fact = clustered(order_fact(t, statuses).withColumn("order_month", month_start("order_date"))
                      .drop("order_date"), ["order_month"], ["storekey", "productkey", "order_id"])
     version = publish(fact, f"{out}/fact", ["order_month"])
     publish(rejected_lines(t), f"{out}/rejected")
@@ -210,57 +220,60 @@ FROM f GROUP BY 1
 """
 
 
+def day_fingerprints(lines: DataFrame) -> dict[str, str]:
+    """For every order day, a fingerprint of its lines and orders (one row per day)."""
+    rows = lines.groupBy(order_date().alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*lines.columns).cast("decimal(38,0)")).alias("hashes"))
+    return {r["day"].isoformat(): f"{r['n']}:{r['hashes']}" for r in rows.collect()}
+
+
 def incremental_daily_fact_load(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
                                 days_per_step: int = 92) -> DataFrame:
-    """Load the fact day by day, resumable.
-
-    Lines are first staged with their order's date, partitioned by that date,
-    so each step reads only its own days.  Each step writes its days' fact
-    rows as new day partitions under a fresh run id and then records those
-    days as finished; a stopped run resumes at the first unfinished day, and
-    a day loaded twice is read from its latest recorded run only.
+    """Load the fact day by day, resumable, each day again when its orders change.
+
+    The progress log holds a fingerprint of each loaded day's input.  Only days
+    whose fingerprint is new or different are staged, partitioned by date, and
+    loaded, so late and corrected orders are picked up while other days cost
+    nothing more.  Each step writes its days under a fresh run id and then records
+    them; a stopped run resumes at the first unfinished day, and a day loaded twice
+    is read from its latest recorded run only.
     """
     t = Tables(spark, sf_dir)
     out = out_dir or input_folder(spark, "incremental_fact", sf_dir)
     log = f"{out}/progress"
+    now = day_fingerprints(shipped_lines(t.order_lines, t.purchases))
     done = done_steps(spark, log)
-    orders = t.purchases.withColumn("order_date", order_date())
-    days = [r["order_date"] for r in orders.select("order_date").distinct()
-            .orderBy("order_date").collect()]
-    todo = [d for d in days if d.isoformat() not in done]
+    todo = sorted(day for day, mark in now.items() if done.get(day, "").partition(" ")[2] != mark)
     if todo:
+        statuses = load_order_status_dimension(spark, sf_dir, f"{out}/statuses")
         staged_path = f"{out}/staged-{uuid.uuid4().hex[:8]}"
-        (distinct_lines(t).filter(F.col("shipment_id").isNotNull())
-         .join(orders.select("order_id", "order_date"), "order_id")
-         .transform(lambda df: clustered(df, ["order_date"], ["order_id"]))
-         .write.partitionBy("order_date").parquet(staged_path))
+        orders = t.purchases.filter(order_date().isin([dt.date.fromisoformat(d) for d in todo]))
+        (clustered(shipped_lines(distinct_lines(t), orders).withColumn("staged_day", order_date()),
+                   ["staged_day"], ["order_id"])
+         .write.partitionBy("staged_day").parquet(staged_path))
         staged = spark.read.parquet(staged_path)
-        # The status keys are computed once and read back by every step.
-        status_path = f"{out}/status-{uuid.uuid4().hex[:8]}"
-        status_dimension_from(t.purchases).write.parquet(status_path)
-        status_dim = spark.read.parquet(status_path)
         for i in range(0, len(todo), days_per_step):
-            chunk = todo[i:i + days_per_step]
-            run = uuid.uuid4().hex[:12]
-            step_lines = staged.filter(F.col("order_date").isin(chunk)).drop("order_date")
-            step_orders = orders.filter(F.col("order_date").isin(chunk))
-            rows = fact_rows(step_lines, step_orders).join(status_dim, "order_status", "left")
+            days = todo[i:i + days_per_step]
+            run = f"r{uuid.uuid4().hex[:12]}"
+            lines = staged.filter(F.col("staged_day").isin([dt.date.fromisoformat(d) for d in days]))
+            rows = group_fact_rows(lines).join(statuses, "order_status", "left")
             (clustered(rows.select(*FACT_COLUMNS, "order_date").withColumn("run_id", F.lit(run)),
                        ["order_date"], ["storekey", "productkey", "order_id"])
              .write.mode("append").partitionBy("order_date", "run_id").parquet(f"{out}/fact"))
-            mark_done(spark, log, [d.isoformat() for d in chunk], run)
-        done = done_steps(spark, log)
-    return incremental_fact_summary(spark, out, done)
+            finished = {day: f"{run} {now[day]}" for day in days}
+            mark_done(spark, log, finished)
+            done |= finished
+    return incremental_fact_summary(spark, out, {day: done[day].partition(" ")[0] for day in now})
 
 
-def incremental_fact_summary(spark: SparkSession, out: str, done: dict[str, str]) -> DataFrame:
-    """Per finished day: fact rows and quantity of the day's latest recorded run."""
-    finished = spark.createDataFrame(
-        [(d, r) for d, r in done.items()], "day string, run_id string").select(
+def incremental_fact_summary(spark: SparkSession, out: str, runs: dict[str, str]) -> DataFrame:
+    """Per day: fact rows and quantity of the run that loaded the day last."""
+    if not runs:
+        return spark.createDataFrame([], "order_date date, fact_rows long, quantity long")
+    current = spark.createDataFrame(list(runs.items()), "day string, run_id string").select(
         F.to_date("day").alias("order_date"), "run_id")
-    fact = spark.read.parquet(f"{out}/fact")
-    current = fact.join(F.broadcast(finished), ["order_date", "run_id"], "left_semi")
-    return current.groupBy("order_date").agg(
+    fact = spark.read.parquet(f"{out}/fact").join(F.broadcast(current), ["order_date", "run_id"], "left_semi")
+    return fact.groupBy("order_date").agg(
         F.count(F.lit(1)).cast("long").alias("fact_rows"),
         F.sum("quantity").cast("long").alias("quantity"))
 
@@ -274,16 +287,19 @@ SELECT order_date, count(*)::BIGINT AS fact_rows, sum(quantity)::BIGINT AS quant
 # ------------------------------------------------------ member versions
 
 def customer_versions(t: Tables) -> DataFrame:
-    """Type 2 customer versions with their surrogate ``customerkey``."""
+    """Type 2 customer versions with their surrogate ``customerkey``.
+
+    Keys follow the start date, so later extracts add keys and change none.
+    """
     hist = history_from_snapshots(t.shopper_snapshots, "customer_id", CUSTOMER_ATTRIBUTES)
-    return sequential_keys(hist, ["customer_id", "start_date"], "customerkey").select(
+    return sequential_keys(hist, ["start_date", "customer_id"], "customerkey").select(
         "customerkey", "customer_id", *CUSTOMER_ATTRIBUTES, "start_date", "end_date")
 
 
 def product_versions(t: Tables) -> DataFrame:
-    """Type 2 product versions with their surrogate ``productkey``."""
+    """Type 2 product versions with their surrogate ``productkey``, numbered like customers."""
     hist = history_from_snapshots(t.goods_snapshots, "product_id", PRODUCT_ATTRIBUTES)
-    return sequential_keys(hist, ["product_id", "start_date"], "productkey").select(
+    return sequential_keys(hist, ["start_date", "product_id"], "productkey").select(
         "productkey", "product_id", *PRODUCT_ATTRIBUTES, "start_date", "end_date")
 
 
@@ -358,7 +374,3 @@ def revenue_by_product_version(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sum("_rows").cast("long").alias("fact_rows"),
         F.sum("_qty").cast("long").alias("quantity"),
         F.sum("_revenue").cast(SUM_TYPE).alias("revenue"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

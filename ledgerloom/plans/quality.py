@@ -12,11 +12,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.reviews import is_valid_json
+from ledgerloom.functions.reviews import accept_repeated_keys, is_valid_json
 from ledgerloom.operators.checks import (domain_violations, duplicate_keys, id_text, orphans,
                                          require_rows, row_breaks_rules, rule_violation_counts)
 from ledgerloom.operators.sinks import publish, read_version
-from ledgerloom.session import job_folder
+from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import (ALL_TABLES, OPERATIONAL_TABLES, ORDER_STATUSES,
                                         SHIPMENT_STATUSES, column_rules)
 from ledgerloom.sources.tables import Tables
@@ -200,6 +200,7 @@ SELECT store_id, store_name FROM shops WHERE web_address IS NULL AND physical_ad
 
 def check_json(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Products whose details are present but not one valid JSON document."""
+    accept_repeated_keys(spark)
     return (Tables(spark, sf_dir).goods
             .filter(~is_valid_json("product_details"))
             .select("product_id", "product_name"))
@@ -272,7 +273,7 @@ def quarantine_order_lines(spark: SparkSession, sf_dir: str,
     copies and its reasons ('repeated_row' when it has extra copies).
     """
     t = Tables(spark, sf_dir)
-    out = out_dir or job_folder(spark, "quarantine_order_lines")
+    out = out_dir or input_folder(spark, "quarantine_order_lines", sf_dir)
     classified = classify_order_lines(t)
     with_repeat = classified.withColumn(
         "reasons", F.when(F.col("copies") > 1,
@@ -313,7 +314,7 @@ def ingest_operational_tables(spark: SparkSession, sf_dir: str,
     and report the counts.  Raises ``EmptyInputError`` when a table has no rows.
     """
     t = Tables(spark, sf_dir)
-    out = out_dir or job_folder(spark, "ingest")
+    out = out_dir or input_folder(spark, "ingest", sf_dir)
     require_rows({r["table_name"]: r["row_count"]
                   for r in table_counts(t, OPERATIONAL_TABLES).collect()})
     reports = []

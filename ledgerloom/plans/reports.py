@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import dd_mon_yyyy, month_index, month_start, order_date
 from ledgerloom.functions.money import SUM_TYPE, line_amount, money_sum, round_half_up_ratio
-from ledgerloom.functions.reviews import review_rating, review_text, reviews_array
+from ledgerloom.functions.reviews import (accept_repeated_keys, review_rating, review_text,
+                                          reviews_array)
 from ledgerloom.operators.ranking import top_k_with_rank
 from ledgerloom.operators.runs import consecutive_runs
 from ledgerloom.operators.scd import history_from_snapshots
@@ -140,6 +141,7 @@ def review_rows(t: Tables, keep_unreviewed: bool) -> DataFrame:
     With ``keep_unreviewed`` a product without reviews (empty or absent array,
     NULL or invalid document) keeps one row whose review columns are NULL.
     """
+    accept_repeated_keys(t.spark)
     g = t.goods.select("product_id", "product_name",
                        reviews_array("product_details").alias("_reviews"))
     explode = F.posexplode_outer if keep_unreviewed else F.posexplode

@@ -10,6 +10,7 @@ from the session (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import hashlib
+import re
 import tempfile
 import uuid
 
@@ -51,7 +52,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError("spark.checkpoint.dir is not set for this session")
         # A single-machine session has no shared folder; use a private one.
         root = tempfile.mkdtemp(prefix="ledgerloom-")

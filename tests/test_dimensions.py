@@ -9,7 +9,7 @@ import pytest
 
 from ledgerloom.operators.checks import EmptyInputError
 from ledgerloom.operators.scd import DuplicateMemberError, history_from_snapshots, scd2_step
-from ledgerloom.plans import dimensions
+from ledgerloom.plans import dimensions, order_status
 from ledgerloom.sources.tables import Tables
 
 D = dt.date
@@ -125,11 +125,11 @@ def test_status_dimension_rerun_keeps_keys_and_appends_new(spark, make_tables, t
     ts = dt.datetime(2018, 3, 1, 10)
     first = make_tables({"purchases": [(1, ts, 1, "COMPLETE", 1), (2, ts, 1, "CANCELLED", 1)]})
     out = str(tmp_path / "status")
-    a = sorted(map(tuple, dimensions.load_order_status_dimension(spark, first, out).collect()))
-    b = sorted(map(tuple, dimensions.load_order_status_dimension(spark, first, out).collect()))
+    a = sorted(map(tuple, order_status.load_order_status_dimension(spark, first, out).collect()))
+    b = sorted(map(tuple, order_status.load_order_status_dimension(spark, first, out).collect()))
     assert a == b and len(a) == 2
     later = make_tables({"purchases": [(3, ts, 1, "COMPLETE ", 1)]})
-    c = dict((s, k) for k, s in dimensions.load_order_status_dimension(spark, later, out).collect())
+    c = dict((s, k) for k, s in order_status.load_order_status_dimension(spark, later, out).collect())
     assert {s: k for k, s in a}.items() <= c.items()
     assert c["COMPLETE "] > max(k for k, _ in a)
 

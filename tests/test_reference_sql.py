@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for
-from ledgerloom.plans import approx, cube, dimensions, facts, quality, reports
+from ledgerloom.plans import approx, cube, dimensions, facts, order_status, quality, reports
 from ledgerloom.streaming import daily_sales as stream_daily
 from ledgerloom.streaming import order_fact
 
@@ -54,7 +54,7 @@ CASES = [
     (facts.incremental_daily_fact_load, facts.INCREMENTAL_DAILY_FACT_LOAD_SQL),
     (dimensions.order_date_spine, dimensions.ORDER_DATE_SPINE_SQL),
     (dimensions.calendar_dimension, dimensions.CALENDAR_DIMENSION_SQL),
-    (dimensions.load_order_status_dimension, dimensions.LOAD_ORDER_STATUS_DIMENSION_SQL),
+    (order_status.load_order_status_dimension, order_status.LOAD_ORDER_STATUS_DIMENSION_SQL),
     (dimensions.load_shipment_dimension, dimensions.LOAD_SHIPMENT_DIMENSION_SQL),
     (dimensions.store_history_changes, dimensions.STORE_HISTORY_CHANGES_SQL),
     (dimensions.update_store_addresses_by_key, dimensions.UPDATE_STORE_ADDRESSES_BY_KEY_SQL),
@@ -73,6 +73,8 @@ CASES = [
     (cube.cube_slice, cube.CUBE_SLICE_SQL),
     (cube.cube_members, cube.CUBE_MEMBERS_SQL),
     (cube.cube_summary_table, cube.CUBE_SUMMARY_TABLE_SQL),
+    (cube.cube_query, cube.CUBE_QUERY_SQL),
+    (dimensions.attach_inventory_keys, dimensions.ATTACH_INVENTORY_KEYS_SQL),
     (approx.approx_frequent_products, approx.APPROX_FREQUENT_PRODUCTS_SQL),
     (order_fact.stream_order_fact, order_fact.STREAM_ORDER_FACT_SQL),
     (stream_daily.stream_daily_sales, stream_daily.STREAM_DAILY_SALES_SQL),
