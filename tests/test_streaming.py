@@ -83,6 +83,15 @@ def test_shipment_upserts_equal_the_batch_load(spark, tmp_path):
     assert _rows(again) == _rows(streamed)
 
 
+def test_last_state_of_a_shipment_counts_whatever_the_batch_size(spark, tmp_path):
+    src = str(tmp_path / "src")
+    _write_files(spark, src, "deliveries", [[(1, 1, 1, "A", "SHIPPED"), (1, 1, 1, "A", "DELIVERED"), (2, 1, 1, "B", "SHIPPED")],
+                                            [(2, 1, 1, "B", "CREATED")]])
+    for files in (1, 2):
+        got = shipment_upserts.stream_shipment_upserts(spark, src, str(tmp_path / f"out-{files}"), max_files_per_trigger=files)
+        assert _rows(got) == [(1, "A", "DELIVERED"), (2, "B", "CREATED")]
+
+
 def test_hourly_counts_drop_rows_behind_the_watermark(spark, tmp_path):
     src = str(tmp_path / "src")
     base = dt.datetime(2019, 6, 1, 10)
