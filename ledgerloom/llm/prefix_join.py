@@ -10,7 +10,7 @@ documents together.  Any order gives the same links; a better one only saves wor
 2. Groups meet at the shingles of their prefixes.  Each first meets one leader for
    every shingle and size class instead of every other member, so a large family
    of copies costs one comparison for each member.
-3. Verified links join sets to components.  Where a shingle still brings
+3. Verified links join sets to components.  Where a shingle or a group still brings
    different components together, all pairs between them that agree in size are
    expanded to their members and verified too, so no link is lost.
 
@@ -178,7 +178,7 @@ def _first_pairs(postings: DataFrame) -> DataFrame:
 def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """All pairs of sets that may be similar enough but are in no common component yet."""
     labelled = (sets.join(components, sets["set_id"] == components["id"], "left")
-                .select("group", "set_id", F.coalesce("component", "set_id").alias("component")))
+                .select("group", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
     spans = labelled.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     met = postings.select("shingle", "group", "size", "rest").join(spans, "group")
     open_shingles = met.groupBy("shingle").agg(F.min("least").alias("least"), F.max("most").alias("most")).filter("least <> most")
@@ -191,9 +191,16 @@ def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame
            .filter(_can_link("size", "rest", "other_size", "other_rest")).select("shingle", "component", "other"))
     one = members.withColumnsRenamed({"set_id": "a", "size": "size_a", "rest": "rest_a"})
     two = members.withColumnsRenamed({"set_id": "b", "size": "size_b", "rest": "rest_b", "component": "other"})
-    return (met.join(one, ["shingle", "component"]).join(two, ["shingle", "other"])
-            .filter(_can_link("size_a", "rest_a", "size_b", "rest_b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    between = (met.join(one, ["shingle", "component"]).join(two, ["shingle", "other"])
+               .filter(_can_link("size_a", "rest_a", "size_b", "rest_b")).select("a", "b"))
+    # The shingles that only one group holds are not among the postings, so its own members meet here.
+    # Different sets of one size share all but one shingle at best, which is too few in small sets.
+    apart = (labelled.filter(100 * (F.col("n_shingles") - 1) >= PERCENT * (F.col("n_shingles") + 1))
+             .join(spans.filter("least <> most").select("group"), "group"))
+    one = apart.select("group", "component", F.col("set_id").alias("a"))
+    two = apart.select("group", F.col("component").alias("other"), F.col("set_id").alias("b"))
+    inside = one.join(two, "group").filter("component < other").select("a", "b")
+    return between.union(inside).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

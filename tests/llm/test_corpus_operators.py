@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import itertools
+import random
 import re
 import zlib
 
@@ -65,6 +66,22 @@ def test_near_duplicates_of_a_corpus(spark, sf_tiny):
     assert {tuple(r) for r in prefix_join.near_duplicate_documents(spark, sf_tiny).collect()} == brute_components(texts)
 
 
+def test_members_of_a_group_meet_without_their_leader(spark):
+    """Two similar texts often agree in their first shingles with a text of a smaller id that is like neither.
+
+    The words are random, so each family has another order of shingles; every other
+    family also shares a shingle with a text outside it.
+    """
+    rng, texts = random.Random(1), {}
+    for family in range(40):
+        w = [f"{rng.getrandbits(40):x}" for _ in range(30)]
+        members = [w[:11] + w[13:15], w[:13], w[:12] + w[15:16], w[3:8] + w[16:24]]
+        for words in members[:3 + family % 2]:
+            texts[len(texts)] = " ".join(words)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in prefix_join.near_duplicates(docs).collect()} == brute_components(texts)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101)], "a long, b long")
     assert {r["component"] for r in connected_components(links).filter("id < 50").collect()} == {0}
