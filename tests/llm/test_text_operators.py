@@ -106,6 +106,34 @@ def test_licences(spark, odd_documents):
     assert found == {(13, "MIT", 1.0), (14, "Apache-2.0", 1.0)}
 
 
+def licences_of(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {(r["doc_id"], r["license"]) for r in license_scan.scan(docs).collect()}
+    return [{name for i, name in found if i == k} for k in range(len(texts))]
+
+
+def test_sibling_licences_are_told_apart(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published "
+              "by the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+           "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+           "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+           "the following disclaimer in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS "
+           "PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission. ")
+    cases = {
+        header.format("General Public License", "2"): "GPL-2.0-or-later",
+        header.format("General Public License", "3"): "GPL-3.0-or-later",
+        header.format("Affero General Public License", "3"): "AGPL-3.0-or-later",
+        header.format("Lesser General Public License", "3"): "LGPL-3.0-or-later",
+        header.format("Lesser General Public License", "2.1"): "LGPL-2.1-or-later",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+        bsd.format(""): "BSD-2-Clause", bsd.format(third): "BSD-3-Clause",
+    }
+    assert licences_of(spark, cases) == [{name} for name in cases.values()]
+
+
 @pytest.mark.parametrize("job", [
     trie_bpe.encode_and_decode_documents, token_orc.stored_document_tokens, chunk_fingerprints.edited_document_likeness,
     language_id.document_languages, masked_lm.document_likelihoods, license_scan.document_licenses])
