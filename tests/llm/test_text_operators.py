@@ -134,6 +134,23 @@ def test_sibling_licences_are_told_apart(spark):
     assert licences_of(spark, cases) == [{name} for name in cases.values()]
 
 
+def test_common_licences_are_known(spark):
+    cases = {
+        "Licensed under the MIT License": "MIT",
+        "The tool is distributed under the BSD 3-Clause License, see the file.": "BSD-3-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": "CC0-1.0",
+        "Licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1",
+        "Licensed under the GNU General Public License, version 3 or later.": "GPL-3.0-or-later",
+        "Made available under the Eclipse Public License 2.0 by its authors": "EPL-2.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.": "CC-BY-NC-SA-4.0",
+        "All photos are licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+    }
+    assert licences_of(spark, cases) == [{name} for name in cases.values()]
+
+
 @pytest.mark.parametrize("job", [
     trie_bpe.encode_and_decode_documents, token_orc.stored_document_tokens, chunk_fingerprints.edited_document_likeness,
     language_id.document_languages, masked_lm.document_likelihoods, license_scan.document_licenses])
