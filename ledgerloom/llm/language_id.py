@@ -21,13 +21,12 @@ documents get ``und``.  Rows are neither dropped nor added.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.llm.documents import free_name, read_documents, row_sums, text_slices
 from ledgerloom.llm.pretokens import LETTER, character_classes
@@ -35,7 +34,8 @@ from ledgerloom.llm.pretokens import LETTER, character_classes
 UNDETERMINED = "und"
 BITS = 7
 SYMBOLS = 1 << BITS
-SCORE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 20
+VERDICT = "struct<lang:string,score:double,letters:boolean>"
 
 
 def symbol_table() -> np.ndarray:
@@ -73,7 +73,7 @@ def count_windows(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
         for batch in batches:
             langs = batch.column(1).dictionary_encode()
             names, codes = langs.dictionary, langs.indices.to_numpy()
-            for rows in text_slices(batch.column(0)):
+            for rows in text_slices(batch.column(0), SLICE_BYTES):
                 if not len(rows.data):
                     continue
                 lang = np.repeat(codes[rows.first:rows.last], np.diff(rows.offsets)).astype(np.int64)
@@ -121,7 +121,6 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> La
     return LanguageModel(languages, np.stack(columns, 1) if columns else np.zeros((1, 0), np.float32))
 
 
-
 def _letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Whether each row has a letter; only rows without ASCII letters need a closer look."""
     ascii_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z")) & (data < 0x80)
@@ -133,35 +132,42 @@ def _letters(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return found
 
 
+def judge(model: LanguageModel, spark: SparkSession) -> Callable[[Column], Column]:
+    """A function of a text column: its language, the score of that and whether it has letters.
+
+    Only these verdicts return from Python; the texts themselves stay where they are.
+    """
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.arrow_udf(VERDICT)
+    def verdicts(texts: pa.Array) -> pa.Array:
+        languages, bits = shared.value.languages, shared.value.bits
+        best, score = np.full(len(texts), len(languages)), np.zeros(len(texts))
+        known = np.zeros(len(texts), bool)
+        for rows in text_slices(texts, SLICE_BYTES):
+            own = slice(rows.first, rows.last)
+            known[own] = _letters(rows.data, rows.offsets)
+            if not languages or not len(rows.data):
+                continue
+            total = row_sums(bits[windows(rows.data, rows.offsets)], rows.offsets)
+            size = np.diff(rows.offsets)
+            gap = (total - total.min(1, keepdims=True)) / np.maximum(size, 1)[:, None]
+            share = 1 / np.exp2(-gap * np.minimum(size, CONFIDENCE_BYTES)[:, None]).sum(1)
+            best[own] = np.where(known[own], total.argmin(1), len(languages))
+            score[own] = np.where(known[own], share, 0)
+        return pa.StructArray.from_arrays([pa.array([*languages, UNDETERMINED]).take(pa.array(best)), pa.array(score), pa.array(known)],
+                                          ["lang", "score", "letters"])
+
+    return verdicts
+
+
 def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text",
             names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """``docs`` with the predicted language and a score under the given names, the winner's share of probability if each
     language were judged by its mean code length over a few words (``CONFIDENCE_BYTES``)."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in names]
-    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(names[0], T.StringType()),
-                           T.StructField(names[1], T.DoubleType())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, bits = shared.value.languages, shared.value.bits
-        answers = pa.array([*languages, UNDETERMINED])
-        for batch in batches:
-            best, score = np.full(batch.num_rows, len(languages)), np.zeros(batch.num_rows)
-            for rows in text_slices(batch.column(batch.schema.get_field_index(text_col)), SCORE_BYTES):
-                if not languages or not len(rows.data):
-                    continue
-                total = row_sums(bits[windows(rows.data, rows.offsets)], rows.offsets)
-                size = np.diff(rows.offsets)
-                gap = (total - total.min(1, keepdims=True)) / np.maximum(size, 1)[:, None]
-                share = 1 / np.exp2(-gap * np.minimum(size, CONFIDENCE_BYTES)[:, None]).sum(1)
-                known = _letters(rows.data, rows.offsets)
-                best[rows.first:rows.last] = np.where(known, total.argmin(1), len(languages))
-                score[rows.first:rows.last] = np.where(known, share, 0)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(batch.schema.get_field_index(c)) for c in kept), answers.take(pa.array(best)), pa.array(score)],
-                schema.names)
-
-    return docs.mapInArrow(run, schema)
+    verdict = free_name(docs, "verdict")
+    return docs.withColumn(verdict, judge(model, docs.sparkSession)(F.col(text_col))).select(
+        *[c for c in docs.columns if c not in names], F.col(f"{verdict}.lang").alias(names[0]), F.col(f"{verdict}.score").alias(names[1]))
 
 
 CONFIDENCE_BYTES = 30
@@ -180,6 +186,12 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Drop documents whose language can't be determined; learn from the labelled ones."""
-    names = free_name(docs, "lang_pred"), free_name(docs, "score")
-    return predict(docs, train(docs), names=names).filter(F.col(names[0]) != UNDETERMINED).select(*docs.columns)
+    """Drop documents without letters and name the language of the others where it is missing.
+
+    The model learns from the labelled documents.  If there are none, no language is filled in
+    and all texts with letters stay.
+    """
+    verdict = free_name(docs, "verdict")
+    judged = docs.withColumn(verdict, judge(train(docs), docs.sparkSession)(F.col("text"))).filter(F.col(verdict)["letters"])
+    predicted = F.nullif(F.col(verdict)["lang"], F.lit(UNDETERMINED))
+    return judged.withColumn("lang", F.coalesce("lang", predicted)).select(*docs.columns)

@@ -31,7 +31,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.documents import read_documents
+from ledgerloom.llm.documents import free_name, read_documents
 
 WIDTH = 5
 WINDOW, STEP = 8, 4
@@ -133,10 +133,11 @@ def scan(docs: DataFrame, notices: list[tuple[str, str]] | None = None, text_col
             return F.transform(best, lambda m: F.struct(*(m[c].alias(c) for c in ("license", "notice", "containment", "first_word"))))
 
         values = F.concat(own, minima(own, WINDOW, STEP))
-        return _with(values, lambda v: F.when(F.arrays_overlap(v, wanted), verified(F.array_intersect(wanted, v))))
+        return _with(values, lambda v: F.when(F.arrays_overlap(v, wanted), _with(F.array_intersect(wanted, v), verified)))
 
-    found = docs.select(*kept, _with(shingles(F.col(text_col)), matches).alias("_found"))
-    return found.select(*kept, F.inline_outer("_found")).filter(F.col("license").isNotNull())
+    name = free_name(docs, "found")
+    found = docs.select(*kept, _with(shingles(F.col(text_col)), matches).alias(name))
+    return found.select(*kept, F.inline_outer(name)).filter(F.col("license").isNotNull())
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

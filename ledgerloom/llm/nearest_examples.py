@@ -6,8 +6,8 @@ by its likeness and by the number of examples that have its vector.  The share o
 toxic votes, drawn towards the overall share while there are few votes, is the score, and
 the examples that voted are its evidence.
 
-Terms.  A term counts if its presence goes with the label by far more than chance
-(log-likelihood ratio).  Examples that share their least shingle are mostly copies
+Terms.  A term counts if the label is several times as frequent among the examples that hold
+it and chance would hardly do that (log-likelihood ratio).  Examples that share their least shingle are mostly copies
 of each other and count once, or else all words of an often copied text would pass.
 
 Search.  Examples with equal vectors form one entry.  Similar entries lie side by side in
@@ -38,9 +38,10 @@ from ledgerloom.llm.documents import read_documents, text_slices
 from ledgerloom.llm.lexical_search import BETWEEN_TERMS, term_counts
 from ledgerloom.llm.shingles import distinct, shingle_hashes, word_hashes
 
-EXAMPLES = 50_000
+EXAMPLES = 20_000
 TERMS = 500
 SIGNIFICANCE = 25.0
+TIMES_AS_TOXIC = 3.0
 NEIGHBOURS = 10
 BLOCK = 32
 ROWS_AT_ONCE = 256
@@ -85,7 +86,7 @@ def _term_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def telling_terms(examples: DataFrame) -> DataFrame:
-    """``term, idf`` of the terms whose presence goes with the label, at most ``TERMS``."""
+    """``term, idf`` of the terms that go with the label, at most ``TERMS``."""
     families = (examples.select("text", "toxic").mapInArrow(_term_presence, "toxic int, family long, terms array<long>")
                 .groupBy("family", "toxic").agg(F.first("terms").alias("terms"))).checkpoint()
     total = families.agg(F.count(F.lit(1)).alias("families"), F.sum("toxic").alias("families_toxic"))
@@ -100,7 +101,8 @@ def telling_terms(examples: DataFrame) -> DataFrame:
     share = F.col("families_toxic") / F.col("families")
     ratio = 2 * (information(toxic, n, share) + information(n - toxic, n, 1 - share)
                  + information(rest_toxic, rest, share) + information(rest - rest_toxic, rest, 1 - share))
-    return (seen.filter(ratio > SIGNIFICANCE).orderBy(F.desc(ratio), "term").limit(TERMS)
+    telling = (ratio > SIGNIFICANCE) & (toxic > TIMES_AS_TOXIC * share * n)
+    return (seen.filter(telling).orderBy(F.desc(ratio), "term").limit(TERMS)
             .select("term", F.log((1 + F.col("families")) / (1 + n)).alias("idf")))
 
 
@@ -146,7 +148,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> Examples:
         table[i, own] = weights
     share = toxic / number if number else 0.0
     return Examples(terms, idf, table, *(np.array([e[k] for e in rows], np.int64) for k in (2, 3, 4)),
-                    table.reshape(-1, BLOCK, len(terms)).max(1), share,
+                    table.reshape(len(table) // BLOCK, BLOCK, len(terms)).max(1), share,
                     (without[0][2] + PRIOR_VOTES * share) / (without[0][3] + PRIOR_VOTES) if without else share)
 
 

@@ -39,6 +39,7 @@ PERCENT = 80
 FREQUENT_SHINGLES = 500_000
 SEEN_TOGETHER = 4
 SHINGLED_BYTES = 1 << 20
+STRETCH_BYTES = 4 << 20
 MEMBERS_AT_ONCE = 500
 SIGNATURE = "doc_id long, n_shingles int, low long, high long, prefix array<long>"
 
@@ -52,11 +53,12 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for rows in text_slices(batch.column(0), SHINGLED_BYTES) for s in shingle_sets(rows.data, rows.offsets)]
-            each = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            often = each[SEEN_TOGETHER - 1:] == each[:max(0, len(each) - SEEN_TOGETHER + 1)]
-            found, n = np.unique(each[SEEN_TOGETHER - 1:][often], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + SEEN_TOGETHER - 1)], ["shingle", "n"])
+            for rows in text_slices(batch.column(0), STRETCH_BYTES):
+                each = np.concatenate(shingle_sets(rows.data, rows.offsets))
+                each.sort()
+                often = each[SEEN_TOGETHER - 1:] == each[:max(0, len(each) - SEEN_TOGETHER + 1)]
+                found, n = np.unique(each[SEEN_TOGETHER - 1:][often], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + SEEN_TOGETHER - 1)], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow()

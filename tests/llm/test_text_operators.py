@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import regex
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import chunk_fingerprints, language_id, license_scan, masked_lm, token_orc, trie_bpe
@@ -156,3 +157,17 @@ def test_common_licences_are_known(spark):
     language_id.document_languages, masked_lm.document_likelihoods, license_scan.document_licenses])
 def test_no_documents(spark, no_documents, job):
     assert job(spark, no_documents).collect() == []
+
+
+def test_documents_stay_when_nothing_is_labelled(spark, odd_documents):
+    docs = read_documents(spark, odd_documents)
+    lettered = {i for i in range(17)} - {0, 1, 2, 12}
+    kept = language_id.keep_identified(docs.withColumn("lang", F.lit(None).cast("string"))).collect()
+    assert {r["doc_id"] for r in kept} == lettered and {r["lang"] for r in kept} == {None}
+    filled = language_id.keep_identified(docs).collect()
+    assert {r["doc_id"] for r in filled} == lettered and {r["lang"] for r in filled} == {"en", "de"}
+
+
+def test_licences_beside_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License.", "x", "y")], "doc_id long, text string, _found string, found string")
+    assert [(r["license"], r["found"], r["_found"]) for r in license_scan.scan(docs).collect()] == [("MIT", "y", "x")]
