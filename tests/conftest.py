@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the data folders and a DuckDB reference engine.
+"""Shared fixtures: one local Spark session, the data folders and small written tables.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from the
 environment variable ``TEST_DATA_DIR``.
@@ -6,13 +6,9 @@ environment variable ``TEST_DATA_DIR``.
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from ledgerloom.session import build_session
@@ -62,46 +58,3 @@ def make_tables(spark, tmp_path):
                 os.path.join(folder, f"{name}.parquet"))
         return folder
     return build
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``folder`` registered as a view."""
-    con = duckdb.connect()
-    for name in ALL_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.isdir(path):
-            path = os.path.join(path, "*.parquet")
-        elif not os.path.exists(path):
-            continue
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 9)
-    if isinstance(v, decimal.Decimal):
-        return decimal.Decimal(v).normalize()
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(con, sql: str) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)
-
-
-def assert_same_rows(df, con, sql: str) -> None:
-    got = rows_of_spark(df)
-    want = rows_of_sql(con, sql)
-    assert len(got) == len(want), f"{len(got)} rows, reference has {len(want)}"
-    got_set, want_set = set(got), set(want)
-    missing = [r for r in want if r not in got_set][:5]
-    extra = [r for r in got if r not in want_set][:5]
-    assert not missing and not extra, f"missing {missing}\nextra {extra}"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import duck_for
+from table_checks import duck_for
 from ledgerloom.plans import approx, forecast
 from ledgerloom.sources.tables import Tables
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import assert_same_rows, duck_for, rows_of_spark
+from table_checks import assert_same_rows, duck_for, rows_of_spark
 from ledgerloom.plans import customers, fulfilment
 
 JOBS = [(customers.score_customers, customers.SCORE_CUSTOMERS_SQL),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 from ledgerloom.plans import approx, cube, dimensions, facts, order_status, quality, reports
 from ledgerloom.streaming import daily_sales as stream_daily
 from ledgerloom.streaming import order_fact

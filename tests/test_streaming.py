@@ -8,7 +8,7 @@ import shutil
 import time
 from decimal import Decimal
 
-from conftest import assert_same_rows, duck_for
+from table_checks import assert_same_rows, duck_for
 
 from ledgerloom.plans import dimensions, facts
 from ledgerloom.sources.schemas import SCHEMAS
