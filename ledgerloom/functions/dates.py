@@ -52,3 +52,19 @@ def calendar_columns(d: str | Column) -> dict[str, Column]:
         "month_name": F.date_format(d, "MMMM"),
         "day_of_week_name": F.date_format(d, "EEEE"),
     }
+
+
+MONTHS = ("JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC")
+SCRIPT_TIME = (r"(?i)^to_(?:timestamp|date)\(\s*'\s*(\d{1,2})-(\w{3})-(\d{4})(?:\s+(\d{1,2})\.(\d{2})\.(\d{2}(?:\.\d{1,9})?))?\s*'\s*,"
+               r"\s*'DD-MON-YYYY(?: HH24\.MI\.SS(?:\.FF)?)?'\s*\)$")
+
+
+def script_timestamp(call: Column) -> Column:
+    """The time in a call such as ``to_timestamp('04-FEB-2018 13.20.22.245676861','DD-MON-YYYY HH24.MI.SS.FF')``.
+
+    Null for days that don't exist and for any other text.  Digits below microseconds are cut off.
+    """
+    day, month, year, hour, minute, second = (F.regexp_extract(call, SCRIPT_TIME, k) for k in range(1, 7))
+    number = F.array_position(F.array(*map(F.lit, MONTHS)), F.upper(month))
+    time = F.when(hour == "", "00:00:00").otherwise(F.concat_ws(":", F.lpad(hour, 2, "0"), minute, second))
+    return F.concat(year, F.lit("-"), F.lpad(number.cast("string"), 2, "0"), F.lit("-"), F.lpad(day, 2, "0"), F.lit(" "), time).try_cast("timestamp_ntz")

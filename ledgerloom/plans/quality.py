@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.reviews import accept_repeated_keys, is_valid_json
 from ledgerloom.operators.checks import (domain_violations, duplicate_keys, id_text, orphans,
                                          require_rows, row_breaks_rules, rule_violation_counts)
-from ledgerloom.operators.sinks import publish, read_version
+from ledgerloom.operators.sinks import publish, read_latest, read_version
 from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import (ALL_TABLES, OPERATIONAL_TABLES, ORDER_STATUSES,
-                                        SHIPMENT_STATUSES, column_rules)
+                                        SCHEMAS, SHIPMENT_STATUSES, column_rules)
 from ledgerloom.sources.tables import Tables
+from ledgerloom.sources.text_records import BROKEN, parse_inserts, read_text_table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -307,23 +308,19 @@ SELECT reason, sum(n)::BIGINT AS row_count FROM r GROUP BY reason HAVING sum(n)
 
 # ------------------------------------------------- ingest_operational_tables
 
-def ingest_operational_tables(spark: SparkSession, sf_dir: str,
-                              out_dir: str | None = None) -> DataFrame:
-    """Read the seven operational tables under their declared schemas, check every row
-    against its column rules, write loaded and rejected rows (with the rules each broke)
-    and report the counts.  Raises ``EmptyInputError`` when a table has no rows.
-    """
-    t = Tables(spark, sf_dir)
-    out = out_dir or input_folder(spark, "ingest", sf_dir)
-    require_rows({r["table_name"]: r["row_count"]
-                  for r in table_counts(t, OPERATIONAL_TABLES).collect()})
+def _ingest(tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Check every row against its table's column rules, write loaded and rejected rows (with
+    the rules each broke) and report the counts.  Rows with a ``broken_record`` are rejected
+    for that alone."""
     reports = []
-    for name in OPERATIONAL_TABLES:
+    for name, rows in tables.items():
         broken = row_breaks_rules(column_rules(name))
-        checked = t.table(name).withColumn("broken_rules", broken).withColumn(
+        if BROKEN in rows.columns:
+            broken = F.when(F.col(BROKEN).isNotNull(), F.array(F.lit(BROKEN))).otherwise(broken)
+        checked = rows.withColumn("broken_rules", broken).withColumn(
             "outcome", F.when(F.size("broken_rules") == 0, "loaded").otherwise("rejected"))
         version = publish(checked, f"{out}/{name}", ["outcome"])
-        written = read_version(spark, f"{out}/{name}", version)
+        written = read_version(rows.sparkSession, f"{out}/{name}", version)
         reports.append(written.groupBy().agg(
             F.count(F.lit(1)).alias("rows_read"),
             F.count(F.when(F.col("outcome") == "loaded", 1)).alias("rows_loaded"),
@@ -332,6 +329,49 @@ def ingest_operational_tables(spark: SparkSession, sf_dir: str,
     return _union(reports)
 
 
+def ingest_operational_tables(spark: SparkSession, sf_dir: str,
+                              out_dir: str | None = None) -> DataFrame:
+    """Load the seven operational tables under their declared schemas and column rules.
+
+    Raises ``EmptyInputError`` when a table has no rows.
+    """
+    t = Tables(spark, sf_dir)
+    require_rows({r["table_name"]: r["row_count"]
+                  for r in table_counts(t, OPERATIONAL_TABLES).collect()})
+    return _ingest({name: t.table(name) for name in OPERATIONAL_TABLES},
+                   out_dir or input_folder(spark, "ingest", sf_dir))
+
+
+def ingest_text_files(spark: SparkSession, folder: str, file_format: str,
+                      out_dir: str | None = None) -> DataFrame:
+    """Load the same tables from the CSV or JSON files ``<folder>/<table>.<format>``.
+
+    Records that can't be read under the declared types are rejected with their text.
+    """
+    tables = {name: read_text_table(spark, f"{folder.rstrip('/')}/{name}.{file_format}", name, file_format)
+              for name in OPERATIONAL_TABLES}
+    require_rows({name: rows.limit(1).count() for name, rows in tables.items()})
+    return _ingest(tables, out_dir or input_folder(spark, f"ingest_{file_format}", folder))
+
+
+def load_insert_records(records: DataFrame, out: str) -> DataFrame:
+    """Write the operational tables that a script's insert records hold, and return all rows read.
+
+    One pass reads all tables, and one commit publishes them: a load that stops leaves none.
+    Broken records lie beside the tables with their text.  ``loaded_table`` reads one table.
+    """
+    outcome = F.when(F.col(BROKEN).isNull(), "loaded").otherwise("broken")
+    version = publish(parse_inserts(records).withColumn("outcome", outcome), out, ["outcome", "table_name"])
+    return read_version(records.sparkSession, out, version).drop("outcome")
+
+
+def loaded_table(spark: SparkSession, out: str, name: str) -> DataFrame:
+    """One table as the newest load of insert records wrote it, from its own files only."""
+    rows = read_latest(spark, out).filter((F.col("outcome") == "loaded") & (F.col("table_name") == name))
+    return rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in SCHEMAS[name]])
+
+
 def _ingest_sql() -> str:
     parts = []
     for name in OPERATIONAL_TABLES:
