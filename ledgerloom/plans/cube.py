@@ -35,9 +35,9 @@ def _fact(t: Tables) -> DataFrame:
                        F.dayofmonth("order_date").alias("day"))
 
 
-def _with_store_name(fact: DataFrame, t: Tables, how: str = "inner") -> DataFrame:
+def _with_store_name(fact: DataFrame, t: Tables) -> DataFrame:
     stores = t.shops.select(F.col("store_id").alias("storekey"), "store_name")
-    return fact.join(stores, "storekey", how)
+    return fact.join(stores, "storekey", "left")
 
 
 def _with_shipment_status(fact: DataFrame, t: Tables) -> DataFrame:
@@ -46,9 +46,9 @@ def _with_shipment_status(fact: DataFrame, t: Tables) -> DataFrame:
     return fact.join(ships, "shipmentkey", "left")
 
 
-def _with_product_name(fact: DataFrame, t: Tables, how: str = "inner") -> DataFrame:
+def _with_product_name(fact: DataFrame, t: Tables) -> DataFrame:
     goods = t.goods.select(F.col("product_id").alias("productkey"), "product_name")
-    return fact.join(goods, "productkey", how)
+    return fact.join(goods, "productkey", "left")
 
 
 def _measures():
@@ -57,6 +57,16 @@ def _measures():
             F.count(F.lit(1)).cast("long").alias("fact_count")]
 
 
+def _cells(fact: DataFrame, *levels: str) -> DataFrame:
+    """Measures of the finest cells.  Every coarser level adds these up, so each fact row is read once."""
+    return fact.groupBy(*levels).agg(*_measures())
+
+
+def _added_measures():
+    return [F.sum("revenue").cast(SUM_TYPE).alias("revenue"), F.sum("quantity").alias("quantity"),
+            F.sum("fact_count").alias("fact_count")]
+
+
 def cube_measures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The seven stored measures per store name and calendar month."""
     t = Tables(spark, sf_dir)
@@ -82,7 +92,7 @@ SELECT s.store_name, CAST(c_year AS INTEGER) AS c_year, CAST(c_month AS INTEGER)
        sum(unit_price)::DECIMAL(38,2) AS sum_unit_price, sum(quantity)::BIGINT AS quantity,
        count(*)::BIGINT AS fact_count, max(unit_price) AS max_unit_price,
        min(unit_price) AS min_unit_price, sum(amount)::DECIMAL(38,2) AS revenue
-FROM cf JOIN shops s ON s.store_id = cf.storekey GROUP BY 1, 2, 3
+FROM cf LEFT JOIN shops s ON s.store_id = cf.storekey GROUP BY 1, 2, 3
 """
 
 
@@ -90,7 +100,7 @@ def cube_avg_price(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Revenue over quantity after aggregation, per product name and overall, beside the
     plain mean unit price.  Rows of products without a name count in the overall row only."""
     t = Tables(spark, sf_dir)
-    fact = _with_product_name(_fact(t), t, "left")
+    fact = _with_product_name(_fact(t), t)
     grouped = fact.rollup("product_name").agg(
         F.sum("_amount").cast(SUM_TYPE).alias("revenue"),
         F.sum("quantity").cast("long").alias("quantity"),
@@ -118,7 +128,7 @@ def cube_sales_kpi(spark: SparkSession, sf_dir: str, goal: int = GOAL) -> DataFr
     """Revenue against a fixed goal at store-year, store and overall levels; rows of
     unknown stores form a group without a name."""
     t = Tables(spark, sf_dir)
-    fact = _with_store_name(_fact(t), t, "left")
+    fact = _with_store_name(_fact(t), t)
     grouped = fact.rollup("store_name", "c_year").agg(
         F.sum("_amount").cast(SUM_TYPE).alias("value"),
         F.grouping_id().alias("_gid"))
@@ -146,8 +156,9 @@ FROM g
 def cube_date_hierarchy(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures drilled year > quarter > month > day with a subtotal at each level."""
     fact = _fact(Tables(spark, sf_dir))
-    grouped = fact.rollup("c_year", "c_qtr", "c_month", "day").agg(
-        *_measures(),
+    levels = ("c_year", "c_qtr", "c_month", "day")
+    grouped = _cells(fact, *levels).rollup(*levels).agg(
+        *_added_measures(),
         (F.grouping("c_year") + F.grouping("c_qtr") + F.grouping("c_month")
          + F.grouping("day")).alias("level"))
     return grouped.select(F.col("level").cast("int"), *[F.col(c).cast("int") for c in
@@ -167,9 +178,10 @@ FROM cf GROUP BY ROLLUP (c_year, c_qtr, c_month, day)
 def cube_all_levels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures at every combination of store, order status and shipment status."""
     t = Tables(spark, sf_dir)
-    fact = _with_shipment_status(_with_store_name(_fact(t), t, "left"), t)
-    grouped = fact.cube("store_name", "order_status", "shipment_status").agg(
-        *_measures(), F.grouping_id().alias("grouping_level"))
+    fact = _with_shipment_status(_with_store_name(_fact(t), t), t)
+    levels = ("store_name", "order_status", "shipment_status")
+    grouped = _cells(fact, *levels).cube(*levels).agg(
+        *_added_measures(), F.grouping_id().alias("grouping_level"))
     return grouped.select(F.col("grouping_level").cast("int"), "store_name", "order_status",
                           "shipment_status", "revenue", "quantity", "fact_count")
 
@@ -202,7 +214,7 @@ CUBE_SLICE_SQL = f"""
 WITH {_CUBE_FACT}
 SELECT g.product_name, sum(amount)::DECIMAL(38,2) AS revenue, sum(quantity)::BIGINT AS quantity,
        count(*)::BIGINT AS fact_count
-FROM cf JOIN goods g ON g.product_id = cf.productkey
+FROM cf LEFT JOIN goods g ON g.product_id = cf.productkey
 WHERE cf.order_status = 'COMPLETE' AND cf.c_year = 2019
   AND cf.shipmentkey IN (SELECT shipment_id FROM deliveries WHERE shipment_status = 'DELIVERED')
 GROUP BY g.product_name
@@ -361,7 +373,7 @@ def cube_query(spark: SparkSession, sf_dir: str,
         raise ValueError(f"no such attributes: {', '.join(sorted(unknown))}")
     fact = fact_rows(distinct_lines(t), t.purchases)
     if "store_name" in wanted:
-        fact = _with_store_name(fact, t, "left")
+        fact = _with_store_name(fact, t)
     if "full_name" in wanted:
         fact = fact.join(t.shoppers.select(F.col("customer_id").alias("customerkey"), "full_name"),
                          "customerkey", "left")

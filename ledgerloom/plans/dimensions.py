@@ -22,7 +22,7 @@ from ledgerloom.operators.scd import (assert_one_row_per_key, classify_against_p
 from ledgerloom.operators.sinks import (done_steps, mark_done, publish, read_all_versions,
                                         read_latest, read_version)
 from ledgerloom.plans.common import distinct_lines
-from ledgerloom.plans.facts import customer_versions, product_versions
+from ledgerloom.plans.facts import ORDER_FACT_CTE, customer_versions, product_versions
 from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import (CUSTOMER_ATTRIBUTES, PRODUCT_ATTRIBUTES,
                                         STORE_ATTRIBUTES)
@@ -317,6 +317,18 @@ CUSTOMER_HISTORY_SQL = _history_sql("shopper_snapshots", "customer_id", CUSTOMER
 PRODUCT_HISTORY_SQL = _history_sql("goods_snapshots", "product_id", PRODUCT_ATTRIBUTES)
 
 
+RESOLVE_FACT_MEMBER_KEYS_SQL = f"""
+WITH {ORDER_FACT_CTE},
+c AS (SELECT *, row_number() OVER (ORDER BY start_date, customer_id)::BIGINT AS version_key FROM ({CUSTOMER_HISTORY_SQL})),
+p AS (SELECT *, row_number() OVER (ORDER BY start_date, product_id)::BIGINT AS version_key FROM ({PRODUCT_HISTORY_SQL}))
+SELECT f.order_id, f.productkey AS product_id, f.shipmentkey AS shipment_id, f.order_date, c.version_key AS customerkey,
+       c.start_date AS customer_version_start, p.version_key AS productkey, p.start_date AS product_version_start
+FROM f
+LEFT JOIN c ON c.customer_id = f.customerkey AND f.order_date BETWEEN c.start_date AND coalesce(c.end_date, f.order_date)
+LEFT JOIN p ON p.product_id = f.productkey AND f.order_date BETWEEN p.start_date AND coalesce(p.end_date, f.order_date)
+"""
+
+
 def customer_history_current_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Current version of each customer with its total number of versions."""
     hist = history_from_snapshots(Tables(spark, sf_dir).shopper_snapshots, "customer_id",

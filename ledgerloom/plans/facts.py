@@ -198,12 +198,14 @@ FROM (SELECT DISTINCT * FROM order_lines)
 
 # ------------------------------------------------------ written fact
 
-def write_fact_by_month(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_fact_by_month(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
+                        status_dir: str | None = None) -> DataFrame:
     """Write the fact partitioned by order month, sorted by keys within files, and report
-    each partition's rows and revenue as read back."""
+    each partition's rows and revenue as read back.  Status keys are those of the stored dimension."""
     t = Tables(spark, sf_dir)
     out = out_dir or input_folder(spark, "fact_by_month", sf_dir)
-    fact = clustered(order_fact(t).withColumn("order_month", month_start("order_date"))
+    statuses = load_order_status_dimension(spark, sf_dir, status_dir)
+    fact = clustered(order_fact(t, statuses).withColumn("order_month", month_start("order_date"))
                      .drop("order_date"), ["order_month"], ["storekey", "productkey", "order_id"])
     version = publish(fact, out, ["order_month"])
     written = read_version(spark, out, version)
@@ -308,36 +310,40 @@ def _valid_on(versions: DataFrame, key: str, prefix: str) -> DataFrame:
         F.col(c).alias(f"_{prefix}_{c}") for c in versions.columns if c != key])
 
 
-def attach_versions(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Fact rows with the customer and product versions valid on the order date.
+def versions_by_year(versions: DataFrame, member: str, values: tuple[str, ...], last_year: int) -> DataFrame:
+    """``member, year, versions``: for each year up to the last one the versions valid in it, with ``values``."""
+    ends = F.least(F.coalesce(F.year("end_date"), F.lit(last_year)), F.lit(last_year))
+    return (versions.select(member, F.explode(F.sequence(F.year("start_date"), ends)).alias("year"),
+                            F.struct("start_date", "end_date", *values).alias("version"))
+            .groupBy(member, "year").agg(F.collect_list("version").alias("versions")))
 
-    An equi-join on the business key with the validity range as a residual
-    condition; a member has at most one row per extract, so each fact row
-    meets few candidate versions.
-    """
-    c = _valid_on(customers, "customer_id", "c")
-    p = _valid_on(products, "product_id", "p")
-    d = F.col("order_date")
 
-    def within(prefix):
-        return ((F.col(f"_{prefix}_start_date") <= d)
-                & (F.col(f"_{prefix}_end_date").isNull() | (d <= F.col(f"_{prefix}_end_date"))))
+def attach_version(fact: DataFrame, member_key: str, versions: DataFrame, member: str, values: tuple[str, ...], name: str) -> DataFrame:
+    """Fact rows with the struct ``name``: the member's version valid on the order date, null if none is.
 
-    with_c = fact.join(c, (fact["customerkey"] == c["_c_id"]) & within("c"), "left")
-    return with_c.join(p, (with_c["productkey"] == p["_p_id"]) & within("p"), "left")
+    Each fact row meets one row, the member's versions of the order's year, so a
+    member with a long history multiplies nothing.  Orders after the last extract's year look
+    among the versions of that year, which are those still open.
+    """
+    last = versions.agg(F.max(F.year(F.coalesce("end_date", "start_date")))).first()[0] or 0
+    known = versions_by_year(versions, member, values, last).select(
+        F.col(member).alias("_member"), F.col("year").alias("_year"), F.col("versions").alias("_versions"))
+    day = F.col("order_date")
+    own = fact.join(known, (F.col(member_key) == F.col("_member")) & (F.least(F.year(day), F.lit(last)) == F.col("_year")), "left")
+    valid = F.filter("_versions", lambda v: (v["start_date"] <= day) & (v["end_date"].isNull() | (day <= v["end_date"])))
+    return own.withColumn(name, F.get(valid, F.lit(0))).drop("_member", "_year", "_versions")
 
 
 def resolved_fact(t: Tables) -> DataFrame:
     fact = fact_rows(distinct_lines(t), t.purchases)
-    joined = attach_versions(fact, customer_versions(t), product_versions(t))
+    with_customers = attach_version(fact, "customerkey", customer_versions(t), "customer_id", ("customerkey",), "_c")
+    joined = attach_version(with_customers, "productkey", product_versions(t), "product_id", ("productkey", "unit_price"), "_p")
     return joined.select(
         "order_id", F.col("productkey").alias("product_id"),
         F.col("shipmentkey").alias("shipment_id"), "order_date",
-        F.col("_c_customerkey").alias("customerkey"),
-        F.col("_c_start_date").alias("customer_version_start"),
-        F.col("_p_productkey").alias("productkey"),
-        F.col("_p_start_date").alias("product_version_start"),
-        F.col("_p_unit_price").alias("_list_price"), "unit_price", "quantity")
+        F.col("_c.customerkey").alias("customerkey"), F.col("_c.start_date").alias("customer_version_start"),
+        F.col("_p.productkey").alias("productkey"), F.col("_p.start_date").alias("product_version_start"),
+        F.col("_p.unit_price").alias("_list_price"), "unit_price", "quantity")
 
 
 def resolve_fact_member_keys(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -91,6 +91,7 @@ GROUP BY GROUPING SETS ((store_id, store_name, address, latitude, longitude, ord
 # ----------------------------------------------------- customer_order_products
 
 ITEMS_LIMIT = 4000
+LINES_AT_ONCE = 1000
 
 
 def customer_order_products(spark: SparkSession, sf_dir: str,
@@ -103,11 +104,11 @@ def customer_order_products(spark: SparkSession, sf_dir: str,
     items = ordered_join_with_overflow(
         named.withColumn("_amount", line_amount()), ["order_id"], ["line_item_id", "product_id"],
         "product_name", "items", sep=", ", limit=limit,
-        extra_aggs=[money_sum("_amount").alias("order_total")])
+        block=F.expr(f"line_item_id div {LINES_AT_ONCE}"), sums={"order_total": "_amount"})
     orders = t.purchases.join(t.shoppers, "customer_id")
     return orders.join(items, "order_id").select(
         "order_id", "order_datetime", "order_status", "customer_id", "email_address",
-        "full_name", "order_total", "items")
+        "full_name", F.col("order_total").cast(SUM_TYPE).alias("order_total"), "items")
 
 
 CUSTOMER_ORDER_PRODUCTS_SQL = f"""

@@ -87,3 +87,14 @@ def test_ratio_of_large_numbers_rounds_exactly(spark):
     rows = spark.createDataFrame([(1005001, 1000001), (1005, 1000), (-1005, 1000), (1, 0)], "n long, d long")
     got = rows.select(round_half_up_ratio(F.col("n"), F.col("d")).cast("string").alias("r")).collect()
     assert [r["r"] for r in got] == ["1.00", "1.01", "-1.01", None]
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.text("ab", max_size=9), min_size=1, max_size=40), st.integers(1, 90), st.integers(1, 7))
+def test_overflow_does_not_depend_on_the_blocks(spark, names, limit, size):
+    whole = ", ".join(names)
+    kept = max(k for k in range(len(names) + 1) if len(", ".join(names[:k])) <= limit)
+    want = whole if len(whole) <= limit else ", ".join(names[:kept]) + f", ...({len(names) - kept})"
+    df = spark.createDataFrame([("o", i, name) for i, name in enumerate(names)], "g string, pos int, name string")
+    got = ordered_join_with_overflow(df, ["g"], ["pos"], "name", "items", limit=limit, block=F.expr(f"pos div {size}"), sums={"places": "pos"})
+    assert [tuple(r) for r in got.select("items", "places").collect()] == [(want, sum(range(len(names))))]
