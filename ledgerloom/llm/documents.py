@@ -7,6 +7,7 @@ at a time, so a task's memory does not follow the size of its batches.
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -77,3 +78,21 @@ def free_name(df: DataFrame, name: str) -> str:
     while name.lower() in {c.lower() for c in df.columns}:
         name = f"_{name}"
     return name
+
+
+REMOVE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextlib.contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Within this context Spark removes a job's shuffle files as soon as the job has ended.
+
+    For operators that write or checkpoint the result of each step: otherwise the files of all
+    steps stay on the executors' disks until the driver happens to collect garbage.
+    """
+    before = spark.conf.get(REMOVE_SHUFFLES)
+    spark.conf.set(REMOVE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(REMOVE_SHUFFLES, before)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.documents import broadcast_if_small, read_documents, text_slices
+from ledgerloom.llm.documents import broadcast_if_small, read_documents, shuffles_removed, text_slices
 from ledgerloom.llm.shingles import mixed, shingle_sets
 from ledgerloom.operators.components import connected_components
 from ledgerloom.session import run_folder
@@ -39,7 +39,7 @@ PERCENT = 80
 FREQUENT_SHINGLES = 500_000
 SEEN_TOGETHER = 4
 SHINGLED_BYTES = 1 << 20
-STRETCH_BYTES = 4 << 20
+STRETCH_SHINGLES = 2_000_000
 MEMBERS_AT_ONCE = 500
 SIGNATURE = "doc_id long, n_shingles int, low long, high long, prefix array<long>"
 
@@ -51,14 +51,23 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     Only the order of shingles depends on the outcome.
     """
 
+    def count(sets: list[np.ndarray]) -> pa.RecordBatch:
+        each = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        each.sort()
+        often = each[SEEN_TOGETHER - 1:] == each[:max(0, len(each) - SEEN_TOGETHER + 1)]
+        found, n = np.unique(each[SEEN_TOGETHER - 1:][often], return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + SEEN_TOGETHER - 1)], ["shingle", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for rows in text_slices(batch.column(0), STRETCH_BYTES):
-                each = np.concatenate(shingle_sets(rows.data, rows.offsets))
-                each.sort()
-                often = each[SEEN_TOGETHER - 1:] == each[:max(0, len(each) - SEEN_TOGETHER + 1)]
-                found, n = np.unique(each[SEEN_TOGETHER - 1:][often], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n + SEEN_TOGETHER - 1)], ["shingle", "n"])
+            for rows in text_slices(batch.column(0), SHINGLED_BYTES):
+                sets = shingle_sets(rows.data, rows.offsets)
+                held, size = held + sets, size + sum(map(len, sets))
+                if size >= STRETCH_SHINGLES:
+                    yield count(held)
+                    held, size = [], 0
+        yield count(held)
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
@@ -207,6 +216,11 @@ def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document of ``doc_id, text``."""
+    with shuffles_removed(docs.sparkSession):
+        return _near_duplicates(docs)
+
+
+def _near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "prefix_join")
     signatures(docs, frequent_shingles(docs)).write.parquet(f"{folder}/signatures")
