@@ -3,8 +3,9 @@
 Each source gets a target number of words.  Its rate is the target over the
 words that it has, and every document is emitted ``floor(rate)`` times plus one
 copy with the remaining fraction as probability.  The chance of a document
-comes from a hash of its id and a seed, so reruns agree and no counting across
-documents is needed.
+comes from a hash of its id and a seed, so reruns agree.  In a source of few
+documents one draw can miss the target by far.  So one pass adds up what each of
+several seeds would take, and every source uses the seed that comes nearest.
 
 Targets share a budget by weight.  A source never gives more than ``most``
 times its words; what it can't give is shared among the others by weight, until
@@ -24,7 +25,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.documents import broadcast_if_small, read_documents
 from ledgerloom.operators.keys import sequential_keys
+from ledgerloom.session import checkpoint_root
 
+SEEDS_TRIED = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -61,22 +64,43 @@ def target_words(sources: DataFrame, budget: float, most: float) -> DataFrame:
         share = raised
 
 
+def extra_copy(seed: int | Column, fraction: Column) -> Column:
+    """Whether a document gets one copy more, under a seed."""
+    seed = F.lit(seed) if isinstance(seed, int) else seed
+    return F.shiftrightunsigned(F.xxhash64(seed, "doc_id"), 11) / F.lit(float(1 << 53)) < fraction
+
+
+def nearest_seeds(docs: DataFrame, targets: DataFrame, seed: int = 0, tried: int = SEEDS_TRIED) -> DataFrame:
+    """Add ``rate`` and ``seed`` to the targets: of the seeds from ``seed`` on, the one whose words come nearest."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    rated = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("rate"))
+    fraction = F.col("rate") - F.floor("rate")
+    seeds = range(seed, seed + tried)
+    taken = [F.sum(F.when(extra_copy(s, fraction), F.col("size")).otherwise(0)).alias(f"taken_{s}") for s in seeds]
+    gaps = [F.struct(F.abs(F.col(f"taken_{s}") - fraction * F.col("source_size")).alias("gap"), F.lit(s).alias("seed"))
+            for s in seeds]
+    same_source = F.col("source").eqNullSafe(F.col("_source"))
+    return (docs.select("doc_id", "source", "size").join(broadcast_if_small(rated), same_source)
+            .groupBy("_source", "source_size", "target", "rate").agg(*taken)
+            .select("_source", "source_size", "target", "rate", F.array_min(F.array(*gaps))["seed"].alias("seed")))
+
+
 def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """Add ``source_size``, ``target`` and ``copies``, how often the mix takes each document."""
-    plan = broadcast_if_small(targets.select(F.col("source").alias("_source"), "source_size", "target"))
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(1 << 53))
-    extra = (chance < rate - F.floor(rate)).cast("int")
-    return (docs.drop("source_size", "target", "copies")
-            .join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumn("copies", (F.floor(rate) + extra).cast("int")))
+    plan = broadcast_if_small(nearest_seeds(docs, targets, seed).checkpoint())
+    extra = extra_copy(F.col("seed"), F.col("rate") - F.floor("rate")).cast("int")
+    return (docs.drop("source_size", "target", "copies", "rate", "seed")
+            .join(plan, F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("copies", (F.floor("rate") + extra).cast("int")).drop("_source", "rate", "seed"))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3.0, 1.0, 2.0), budget: float = 1.5, most: float = 2.0,
         seed: int = 0) -> DataFrame:
     """``docs`` (``doc_id, source, size``) with the copies that the mix takes of each."""
+    checkpoint_root(docs.sparkSession)
     sources = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    return with_copies(docs, target_words(cyclic_weights(sources, weights), budget, most), seed)
+    weighed = cyclic_weights(sources, weights).checkpoint()  # read again for each step of the targets
+    return with_copies(docs, target_words(weighed, budget, most), seed)
 
 
 def emit_copies(docs: DataFrame) -> DataFrame:

@@ -35,8 +35,9 @@ from pyspark.sql import types as T
 from ledgerloom.llm.documents import read_documents, text_slices
 from ledgerloom.llm.pretokens import piece_starts
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 CACHED_PIECES = 700_000
+TRIE_CACHED_PIECES = 300_000
 NEVER = 1 << 40
 
 
@@ -66,7 +67,7 @@ class Vocabulary:
 
     @functools.cached_property
     def encoder(self) -> PieceCache:
-        return PieceCache(PieceEncoder(self))
+        return PieceCache(PieceEncoder(self), TRIE_CACHED_PIECES)
 
     @functools.cached_property
     def token_bytes(self) -> pa.Array:
@@ -153,17 +154,17 @@ class PieceEncoder:
 class PieceCache:
     """Token ids of pieces seen before, as packed 32-bit integers.
 
-    At most ``CACHED_PIECES`` are kept beside those of the current call: the
+    At most ``most`` are kept beside those of the current call: the
     cache starts anew when it is full, which costs time but changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[list[int]]], most: int = CACHED_PIECES):
+        self.encode, self.most = encode, most
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, pieces: list[bytes]) -> list[bytes]:
         known = self.known
-        if len(known) > CACHED_PIECES:
+        if len(known) > self.most:
             known.clear()
         new = sorted(p for p in pieces if p not in known)
         known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
@@ -214,6 +215,7 @@ def encode_column(column: pa.Array, encode: Callable[[list[bytes]], list[bytes]]
         # Tokens of a row: those of the pieces that start in it.
         upto = np.concatenate([[0], ends])[np.searchsorted(starts, rows.offsets)]
         lengths.append(np.diff(upto))
+        pa.default_memory_pool().release_unused()
     bounds = np.cumsum(np.concatenate(lengths)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(parts)))
 

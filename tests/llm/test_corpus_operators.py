@@ -95,6 +95,15 @@ def test_mix_meets_its_targets(spark, sf_small):
     assert abs(sum(r["taken"] for r in rows) / sum(t for _, t in targets) - 1) < 0.1
 
 
+def test_each_source_of_few_documents_comes_near_its_target(spark, sf_small):
+    taken = {}
+    for r in source_mixing.mixed_documents(spark, sf_small).collect():
+        source = r["source_size"], r["target"]
+        taken[source] = taken.get(source, 0) + r["taken"]
+    assert len(taken) > 10
+    assert all(abs(words - target) <= 0.05 * target for (_, target), words in taken.items())
+
+
 def test_weights_follow_source_order_with_null_last(spark):
     made = spark.createDataFrame([(None, 5), ("b", 5), ("a", 5), ("B", 5)], "source string, source_size long")
     found = {r["source"]: r["weight"] for r in source_mixing.cyclic_weights(made, (3.0, 1.0, 2.0)).collect()}
