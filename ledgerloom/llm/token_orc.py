@@ -36,6 +36,7 @@ from ledgerloom.llm.trie_bpe import (ROWS_AT_ONCE, PieceCache, Vocabulary, defau
 from ledgerloom.session import run_folder
 
 END_ID = 0
+SLICE_BYTES = 8 << 20  # larger slices repeat less work on the same pieces
 STORED = T.StructType([
     T.StructField("doc_id", T.LongType()), T.StructField("part", T.IntegerType()),
     T.StructField("part_start", T.LongType()), T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
@@ -79,7 +80,7 @@ def write_tokens(docs: DataFrame, tokenizer: LibraryTokenizer, path: str, end_id
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 rows = batch.slice(at, ROWS_AT_ONCE)
-                ids = encode_column(rows.column(1), shared.value.encoder, shared.value.special)
+                ids = encode_column(rows.column(1), shared.value.encoder, shared.value.special, SLICE_BYTES)
                 bounds = ids.offsets.to_numpy().astype(np.int64)
                 flat = np.insert(ids.values.to_numpy(), bounds[1:], end_id)
                 bounds = bounds + np.arange(len(bounds))

@@ -184,14 +184,14 @@ def _special_spans(data: bytes, offsets: np.ndarray, names: Iterable[bytes]) ->
 
 
 def encode_column(column: pa.Array, encode: Callable[[list[bytes]], list[bytes]],
-                  special: dict[bytes, int]) -> pa.Array:
+                  special: dict[bytes, int], slice_bytes: int = PIECE_BYTES) -> pa.Array:
     """A list of token ids for each text.
 
     ``encode`` gets the distinct pieces of a slice of the column and returns
     the ids of each as packed 32-bit integers.
     """
     parts, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
-    for rows in text_slices(column, PIECE_BYTES):
+    for rows in text_slices(column, slice_bytes):
         spans = _special_spans(rows.data.tobytes(), rows.offsets, special)
         starts = piece_starts(rows.data, np.unique(np.append(rows.offsets, [p for s in spans for p in s]).astype(np.int64)))
         for start, end in spans:

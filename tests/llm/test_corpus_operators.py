@@ -128,6 +128,16 @@ def test_shards_are_exact(spark, odd_documents, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["place", "_place", "_chance", "_block", "_row", "_begin", "part", "n"]
+    made = spark.range(50).select("id", *(F.col("id").alias(n) for n in names), F.lit("old").alias("shard"))
+    dealt = shuffled_shards.shuffle_into_shards(made, 3)
+    assert dealt.columns == ["id", *names, "shard", "slot"]
+    rows = dealt.collect()
+    assert sorted(r["id"] for r in rows) == list(range(50)) and all(r[n] == r["id"] for r in rows for n in names)
+    assert {r["shard"] for r in rows} == {0, 1, 2}
+
+
 def test_large_draws_follow_the_same_distribution():
     rng = np.random.default_rng(4)
     small, large = ([shuffled_shards.draw_hypergeometric(rng, 300, 700, 100, limit) for _ in range(4000)] for limit in (10 ** 9, 1))
