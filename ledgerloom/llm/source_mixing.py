@@ -75,14 +75,14 @@ def nearest_seeds(docs: DataFrame, targets: DataFrame, seed: int = 0, tried: int
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = targets.select(F.col("source").alias("_source"), "source_size", "target", rate.alias("rate"))
     fraction = F.col("rate") - F.floor("rate")
-    seeds = range(seed, seed + tried)
-    taken = [F.sum(F.when(extra_copy(s, fraction), F.col("size")).otherwise(0)).alias(f"taken_{s}") for s in seeds]
-    gaps = [F.struct(F.abs(F.col(f"taken_{s}") - fraction * F.col("source_size")).alias("gap"), F.lit(s).alias("seed"))
-            for s in seeds]
     same_source = F.col("source").eqNullSafe(F.col("_source"))
+    plan = ["_source", "source_size", "target", "rate"]
+    gap = F.abs(F.sum(F.when(extra_copy(F.col("seed"), fraction), F.col("size")).otherwise(0))
+                - fraction * F.col("source_size"))
     return (docs.select("doc_id", "source", "size").join(broadcast_if_small(rated), same_source)
-            .groupBy("_source", "source_size", "target", "rate").agg(*taken)
-            .select("_source", "source_size", "target", "rate", F.array_min(F.array(*gaps))["seed"].alias("seed")))
+            .withColumn("seed", F.explode(F.sequence(F.lit(seed), F.lit(seed + tried - 1))))
+            .groupBy(*plan, "seed").agg(gap.alias("gap"))
+            .groupBy(*plan).agg(F.min(F.struct("gap", "seed"))["seed"].alias("seed")))
 
 
 def with_copies(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
