@@ -91,15 +91,59 @@ def test_languages(spark, sf_small, odd_documents, texts):
     assert all(0 <= r["score"] <= 1 for r in odd.values())
 
 
-def test_scrambled_text_is_less_likely(spark, sf_small):
-    docs = read_documents(spark, sf_small).select("doc_id", "text")
-    net = masked_lm.train(docs, rounds=2)
-    text = docs.filter("length(text) > 2000").first()["text"]
-    mixed = "".join(random.Random(3).sample(text, len(text)))
-    made = spark.createDataFrame([(1, text), (2, mixed), (3, None), (4, "")], "doc_id long, text string")
-    one, two, three, four = masked_lm.score(made, net).orderBy("doc_id").collect()
-    assert one["mean_log_likelihood"] > two["mean_log_likelihood"] + 0.5
-    assert three[2:] == four[2:] == (0, 0.0, None)
+def made_up_texts(n):
+    """Texts of simple sentences in three scripts, made up for the tests, and copies with shuffled words."""
+    rng = random.Random(3)
+    scripts = [
+        (" ", ["the", "a", "every"], ["old", "small", "quiet", "green"], ["farmer", "river", "teacher", "window", "garden"],
+         ["sees", "follows", "paints", "remembers"], "."),
+        (" ", ["этот", "каждый", "наш"], ["старый", "тихий", "новый"], ["дом", "сад", "город", "учитель"],
+         ["видит", "любит", "помнит"], "."),
+        ("", ["这个", "每个"], ["小", "老", "新"], ["农夫", "老师", "花园"], ["看见", "记得", "喜欢"], "。")]
+    for i in range(n):
+        gap, article, quality, thing, action, stop = scripts[i % 3]
+        words = [rng.choice(kind) for _ in range(8) for kind in (article, quality, thing, action, article, thing, [stop])]
+        yield gap.join(words), gap.join(rng.sample(words, len(words)))
+
+
+def test_shuffled_words_are_less_likely(spark):
+    texts = list(made_up_texts(900))
+    known = spark.createDataFrame([(t,) for t, _ in texts[:600]], "text string").repartition(3)
+    vocabulary = masked_lm.gather_vocabulary(known)
+    net = masked_lm.train(known, vocabulary)
+    made = [(2 * i + k, t) for i, pair in enumerate(texts[600:]) for k, t in enumerate(pair)]
+    scored = masked_lm.score(spark.createDataFrame(made, "doc_id int, text string"), vocabulary, net)
+    mean = {r["doc_id"]: r["mean_log_likelihood"] for r in scored.collect()}
+    for script in range(3):
+        wins = [mean[2 * i] > mean[2 * i + 1] for i in range(script, 300, 3)]
+        assert sum(wins) >= 0.95 * len(wins)
+
+
+def test_word_probabilities_add_up(spark, odd_documents):
+    docs = read_documents(spark, odd_documents)
+    vocabulary = masked_lm.gather_vocabulary(docs)
+    rows = next(text_slices(docs.select("text").toArrow().column(0).combine_chunks()))
+    found = masked_lm.tokens(rows)
+    assert vocabulary.places == len(found.words) and set(vocabulary.words) == set(found.words.tolist())
+    total = np.bincount(vocabulary.classes, np.exp(vocabulary.shares), masked_lm.CLASSES)
+    total[:masked_lm.GROUPS] += np.exp(vocabulary.others)  # the place kept for unknown words
+    np.testing.assert_allclose(total[np.unique(vocabulary.classes)], 1)
+    none, empty = masked_lm.document_likelihoods(spark, odd_documents).filter("doc_id < 2").orderBy("doc_id").collect()
+    assert none[1:] == empty[1:] == (0, 0.0, None)
+
+
+def test_gradients_follow_the_likelihood():
+    rng = np.random.default_rng(1)
+    net = {k: v.astype(np.float64) for k, v in masked_lm.new_network().items()}
+    around, classes = rng.integers(0, 50, (6, 20)).astype(np.int16), rng.integers(0, 160, 20).astype(np.int16)
+    found = masked_lm.gradients(net, around, classes)
+    for name, place in (("outputs", (3, int(classes[0]))), ("bias", (int(classes[1]),)), ("hidden", (5,))):
+        ends = []
+        for change in (1e-3, -1e-3):
+            other = {k: v.copy() for k, v in net.items()}
+            other[name][place] += change
+            ends.append(-masked_lm.log_probabilities(other, around, classes).astype(np.float64).sum())
+        assert abs((ends[0] - ends[1]) / 2e-3 - found[name][place]) < 0.02
 
 
 def test_licences(spark, odd_documents):
