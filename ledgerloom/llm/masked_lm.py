@@ -44,7 +44,7 @@ CLASSES = 160
 WORDS = 8_000
 HIDDEN = 32
 ROUNDS, BATCH, STEP = 4, 512, 0.05
-LIMIT = 40                     # of a class's score, so that exponentials stay finite
+LIMITS = {"outputs": 2, "bias": 10}   # keep the exponentials of scores finite
 MASKED = 1 / 8                 # share of the places that a pass masks and predicts
 LEAST_PLACES = 2_000_000       # smaller corpora are gone over several times, to mask about as many
 MOST_PASSES = 200
@@ -185,7 +185,7 @@ def forward(net: Parameters, around: np.ndarray) -> tuple[np.ndarray, np.ndarray
     np.tanh(hidden, out=hidden)
     scores = hidden @ net["outputs"]
     scores += net["bias"]
-    return hidden, np.clip(scores, -LIMIT, LIMIT, out=scores)
+    return hidden, scores
 
 
 def log_probabilities(net: Parameters, around: np.ndarray, classes: np.ndarray) -> np.ndarray:
@@ -228,6 +228,8 @@ class Trainer:
             for k, g in found.items():
                 self.squares[k] += g * g
                 self.net[k] -= self.step * g / np.sqrt(self.squares[k])
+            for k, most in LIMITS.items():
+                np.clip(self.net[k], -most, most, out=self.net[k])
             for k, row in enumerate(near):
                 order = np.argsort(row, kind="stable")
                 own, first = np.unique(row[order], return_index=True)
