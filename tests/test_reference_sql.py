@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same_rows, duck_for
-from ledgerloom.plans import (approx, cube, dimensions, distinct_counts, facts, order_status, quality, reports,
+from ledgerloom.plans import (allocation, approx, cube, dimensions, distinct_counts, facts, order_status, quality, reports,
                               revenue_change)
 from ledgerloom.streaming import daily_sales as stream_daily
 from ledgerloom.streaming import order_fact
@@ -76,6 +76,7 @@ CASES = [
     (cube.cube_summary_table, cube.CUBE_SUMMARY_TABLE_SQL),
     (cube.cube_query, cube.CUBE_QUERY_SQL),
     (distinct_counts.cube_distinct_counts, distinct_counts.CUBE_DISTINCT_COUNTS_SQL),
+    (allocation.allocate_stock, allocation.ALLOCATE_STOCK_SQL),
     (revenue_change.explain_revenue_change, revenue_change.EXPLAIN_REVENUE_CHANGE_SQL),
     (dimensions.attach_inventory_keys, dimensions.ATTACH_INVENTORY_KEYS_SQL),
     (approx.approx_frequent_products, approx.APPROX_FREQUENT_PRODUCTS_SQL),
