@@ -11,8 +11,14 @@ documents together.  Any order gives the same links; a better one only saves wor
    every shingle and size class instead of every other member, so a large family
    of copies costs one comparison for each member.
 3. Verified links join sets to components.  Where a shingle or a group still brings
-   different components together, all pairs between them that agree in size are
-   expanded to their members and verified too, so no link is lost.
+   different components together, all pairs between them that can be similar enough
+   are expanded to their members and verified too, so no link is lost.
+
+Before texts are compared, sketches of the sets rule out pairs that share a passage
+and little else.  A sketch notes for each of 512 parts of the hash range whether the set
+has an odd number of shingles there.  Where two sketches differ, so do the sets, by one
+shingle at least, so a pair whose sketches differ too often can't be linked.  Large
+sets would differ in half of the bits anyway and have a second sketch of 4096 parts.
 
 Documents with fewer than five words have one shingle, the whole sequence.
 Documents that are null or have no words have no shingles and are linked with
@@ -23,7 +29,9 @@ get equal results.  An empty table gives an empty result.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +49,10 @@ SEEN_TOGETHER = 4
 SHINGLED_BYTES = 1 << 20
 STRETCH_SHINGLES = 2_000_000
 MEMBERS_AT_ONCE = 500
-SIGNATURE = "doc_id long, n_shingles int, low long, high long, prefix array<long>"
+SKETCH_BITS = 9     # of a shingle's hash, which name its part of the range
+SKETCH_NUMBERS = (1 << SKETCH_BITS) // 64
+WIDE_BITS, WIDE_ABOVE = 12, 800
+SIGNATURE = "doc_id long, n_shingles int, low long, high long, sketch array<long>, wide array<long>, prefix array<long>"
 
 
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
@@ -78,8 +89,14 @@ def prefix_length(n: int) -> int:
     return n - -(-PERCENT * n // 100) + 1 if n else 0
 
 
+def sketch(shingles: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """One bit for each of ``2 ** bits`` parts of the hash range: whether an odd number of the shingles is in it."""
+    parts = (shingles >> np.uint64(64 - bits)).astype(np.int64)
+    return np.packbits((np.bincount(parts, minlength=1 << bits) & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Each document's set size, a 128-bit digest of its set and the set's prefix."""
+    """Each document's set size, a 128-bit digest of its set, the set's sketches and its prefix."""
     by_value = np.argsort(frequent)
     shared = docs.sparkSession.sparkContext.broadcast((frequent[by_value], by_value))
 
@@ -90,6 +107,9 @@ def signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 sets = shingle_sets(rows.data, rows.offsets)
                 low = [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets]
                 high = [int(mixed(s).sum(dtype=np.uint64).view(np.int64)) for s in sets]
+                sketches = np.concatenate([sketch(s) for s in sets])
+                places = np.arange(0, len(sketches) + 1, SKETCH_NUMBERS, dtype=np.int32)
+                wide = [sketch(s, WIDE_BITS) if len(s) > WIDE_ABOVE else None for s in sets]
                 prefixes = []
                 for s in sets:
                     size = prefix_length(len(s))
@@ -106,8 +126,9 @@ def signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[rows.first:rows.last], pa.array([len(s) for s in sets], pa.int32()),
                      pa.array(low, pa.int64()), pa.array(high, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(places), pa.array(sketches)), pa.array(wide, pa.list_(pa.int64())),
                      pa.ListArray.from_arrays(pa.array(bounds), pa.array(tokens))],
-                    ["doc_id", "n_shingles", "low", "high", "prefix"])
+                    ["doc_id", "n_shingles", "low", "high", "sketch", "wide", "prefix"])
 
     return docs.select("doc_id", "text").mapInArrow(run, SIGNATURE)
 
@@ -161,6 +182,34 @@ def _can_link(size_a: str, rest_a: str, size_b: str, rest_b: str) -> Column:
     return (((100 + PERCENT) * F.col(rest_a) >= overlap) & ((100 + PERCENT) * F.col(rest_b) >= overlap))
 
 
+def _few(differences: Column, size_a: str, size_b: str) -> Column:
+    """Whether sets with at least so many differences can be similar enough."""
+    return (100 + PERCENT) * differences <= (100 - PERCENT) * (F.col(size_a) + F.col(size_b))
+
+
+def _differences(all_a: str, any_a: str, all_b: str, any_b: str) -> Column:
+    """In how many bits every sketch of one family differs from every sketch of another.
+
+    ``all`` holds the bits that all sketches of a family have, ``any`` those that some have.
+    A single set is a family with one sketch for both.
+    """
+    def apart(i: int) -> Column:
+        every_a, some_a, every_b, some_b = (F.col(c)[i] for c in (all_a, any_a, all_b, any_b))
+        return F.bit_count(every_a.bitwiseAND(F.bitwise_not(some_b)).bitwiseOR(every_b.bitwiseAND(F.bitwise_not(some_a))))
+
+    return reduce(operator.add, map(apart, range(SKETCH_NUMBERS)))
+
+
+def possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` of sets whose sketches differ little enough for a link."""
+    one, two = (sets.select(F.col("set_id").alias(c), F.col("n_shingles").alias(f"size_{c}"), F.col("sketch").alias(f"sketch_{c}"),
+                            F.col("wide").alias(f"wide_{c}")) for c in ("a", "b"))
+    wide = F.aggregate(F.zip_with("wide_a", "wide_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), operator.add)
+    return (pairs.join(one, "a").join(two, "b")
+            .filter(_few(_differences("sketch_a", "sketch_a", "sketch_b", "sketch_b"), "size_a", "size_b"))
+            .filter(F.coalesce(_few(wide, "size_a", "size_b"), F.lit(True))).select("a", "b"))
+
+
 def _first_pairs(postings: DataFrame) -> DataFrame:
     """Each group with the leader that it shares most shingles with, and each leader with
     that of the size class below.
@@ -189,17 +238,23 @@ def _first_pairs(postings: DataFrame) -> DataFrame:
 def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
     """All pairs of sets that may be similar enough but are in no common component yet."""
     labelled = (sets.join(components, sets["set_id"] == components["id"], "left")
-                .select("group", "set_id", "n_shingles", F.coalesce("component", "set_id").alias("component")))
+                .select("group", "set_id", "n_shingles", "sketch", F.coalesce("component", "set_id").alias("component")))
     spans = labelled.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     met = postings.select("shingle", "group", "size", "rest").join(spans, "group")
     open_shingles = met.groupBy("shingle").agg(F.min("least").alias("least"), F.max("most").alias("most")).filter("least <> most")
     members = (met.select("shingle", "group", "size", "rest").join(open_shingles.select("shingle"), "shingle")
                .join(labelled, "group").select("shingle", "component", "set_id", "size", "rest")).checkpoint()
     # Components are paired first: members of one component never meet.
-    sides = members.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
-    others = sides.withColumnsRenamed({"component": "other", "size": "other_size", "rest": "other_rest"})
+    numbers = [F.col("sketch")[i] for i in range(SKETCH_NUMBERS)]
+    families = labelled.groupBy("component").agg(F.max("n_shingles").alias("most"), F.array(*map(F.bit_and, numbers)).alias("all"),
+                                                 F.array(*map(F.bit_or, numbers)).alias("any"))
+    sides = (members.groupBy("shingle", "component").agg(F.min("size").alias("size"), F.max("rest").alias("rest"))
+             .join(families, "component"))
+    others = sides.withColumnsRenamed({"component": "other", **{c: f"other_{c}" for c in ("size", "rest", "most", "all", "any")}})
     met = (sides.join(others, "shingle").filter(F.col("component") < F.col("other"))
-           .filter(_can_link("size", "rest", "other_size", "other_rest")).select("shingle", "component", "other"))
+           .filter(_can_link("size", "rest", "other_size", "other_rest"))
+           .filter(_few(_differences("all", "any", "other_all", "other_any"), "most", "other_most"))
+           .select("shingle", "component", "other"))
     one = members.withColumnsRenamed({"set_id": "a", "size": "size_a", "rest": "rest_a"})
     two = members.withColumnsRenamed({"set_id": "b", "size": "size_b", "rest": "rest_b", "component": "other"})
     between = (met.join(one, ["shingle", "component"]).join(two, ["shingle", "other"])
@@ -228,7 +283,7 @@ def _near_duplicates(docs: DataFrame) -> DataFrame:
     identity = ["n_shingles", "low", "high"]
     filled = signed.filter("n_shingles > 0")
 
-    (filled.groupBy(*identity).agg(F.min("doc_id").alias("set_id"), F.first("prefix").alias("prefix"))
+    (filled.groupBy(*identity).agg(F.min("doc_id").alias("set_id"), *(F.first(c).alias(c) for c in ("sketch", "wide", "prefix")))
      .withColumn("group", F.min("set_id").over(Window.partitionBy("n_shingles", F.xxhash64("prefix"))))
      .write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
@@ -243,14 +298,14 @@ def _near_duplicates(docs: DataFrame) -> DataFrame:
 
     texts = docs.select("doc_id", "text")
     inside = sets.filter("set_id <> `group`").select(F.col("group").alias("a"), F.col("set_id").alias("b"))
-    links = verify(_first_pairs(postings).union(inside), texts).checkpoint()
-    rest = verify(_remaining_pairs(postings, sets, connected_components(links)), texts)
+    links = verify(possible(_first_pairs(postings).union(inside), sets), texts).checkpoint()
+    rest = verify(possible(_remaining_pairs(postings, sets, connected_components(links)), sets), texts)
     components = connected_components(links.union(rest))
     classes = (sets.join(components, sets["set_id"] == components["id"], "left")
                .select(*identity, F.coalesce("component", "set_id").alias("component_id")))
     linked = filled.select("doc_id", *identity).join(classes, identity)
     alone = signed.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    return linked.unionByName(alone.drop("prefix")).select(
+    return linked.unionByName(alone.drop("sketch", "wide", "prefix")).select(
         "doc_id", F.col("n_shingles").cast("long").alias("n_shingles"), "component_id")
 
 

@@ -82,6 +82,27 @@ def test_members_of_a_group_meet_without_their_leader(spark):
     assert {tuple(r) for r in prefix_join.near_duplicates(docs).collect()} == brute_components(texts)
 
 
+@pytest.mark.parametrize("words", [200, 1500])
+def test_texts_that_share_a_passage_are_not_compared(spark, monkeypatch, words):
+    """Made-up texts: three at a time share a third of their words; one in each three has a near copy."""
+    rng, texts, compared = random.Random(2), {}, []
+    for _ in range(10):
+        passage = [f"{rng.getrandbits(40):x}" for _ in range(words // 3)]
+        for _ in range(3):
+            texts[len(texts)] = " ".join(passage + [f"{rng.getrandbits(40):x}" for _ in range(words - len(passage))])
+        texts[len(texts)] = texts[len(texts) - 1] + " and one more"
+    verify = prefix_join.verify
+
+    def counted(pairs, docs):
+        compared.append(pairs.count())
+        return verify(pairs, docs)
+
+    monkeypatch.setattr(prefix_join, "verify", counted)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {tuple(r) for r in prefix_join.near_duplicates(docs).collect()} == brute_components(texts)
+    assert sum(compared) == 10
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(40)] + [(100, 101)], "a long, b long")
     assert {r["component"] for r in connected_components(links).filter("id < 50").collect()} == {0}
