@@ -31,7 +31,7 @@ from ledgerloom.llm.documents import free_name, read_documents
 from ledgerloom.session import run_folder
 
 ROW_BITS = 33  # monotonically_increasing_id: the partition is above, the row below
-SLOTS_AT_ONCE = 100_000
+SLOTS_AT_ONCE = 20_000
 EXACT_BELOW = 10 ** 9
 
 
@@ -80,8 +80,6 @@ def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 0,
     counts = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n")).orderBy("part").collect()
     matrix = communication_matrix([r["n"] for r in counts], shards, seed)
     sent = spark.sparkContext.broadcast({r["part"]: row for r, row in zip(counts, matrix)})
-    names = placed.columns
-    schema = T.StructType([*placed.schema.fields, T.StructField("shard", T.IntegerType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @functools.lru_cache(maxsize=2)
@@ -90,34 +88,39 @@ def shuffle_into_shards(df: DataFrame, shards: int = 16, seed: int = 0,
             return np.random.default_rng([seed, 1, p]).permutation(np.repeat(np.arange(len(numbers), dtype=np.int32), numbers))
 
         for batch in batches:
-            places = batch.column(names.index(place)).to_numpy()
+            places = batch.column(place).to_numpy()
             parts, shard = places >> ROW_BITS, np.empty(len(places), np.int32)
             for p in np.unique(parts):
                 own = parts == p
                 shard[own] = shard_of_row(int(p))[places[own] & (1 << ROW_BITS) - 1]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(shard)], [*batch.schema.names, "shard"])
 
     # The second permutation sorts each shard by a random number.  Its leading part
     # cuts large shards into blocks, whose counts say where each block begins.
     total = sum(r["n"] for r in counts)
     blocks = max(1, math.ceil(total / shards / slots_at_once))
-    dealt = placed.mapInArrow(run, schema).withColumn(chance, F.xxhash64(F.lit(seed), place)).withColumn(
-        block, F.floor(F.shiftrightunsigned(chance, 11) / F.lit(float(1 << 53)) * blocks).cast("int"))
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        schema = T.StructType([*rows.schema.fields, T.StructField("shard", T.IntegerType())])
+        return rows.mapInArrow(run, schema).withColumn(chance, F.xxhash64(F.lit(seed), place)).withColumn(
+            block, F.floor(F.shiftrightunsigned(chance, 11) / F.lit(float(1 << 53)) * blocks).cast("int"))
+
     before = Window.partitionBy("shard").orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    begins = dealt.groupBy("shard", block).agg(F.count(F.lit(1)).alias("n")).select(
+    begins = dealt(placed.select(place)).groupBy("shard", block).agg(F.count(F.lit(1)).alias("n")).select(
         "shard", block, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(begin))
     within = Window.partitionBy("shard", block).orderBy(chance, place)
-    return (dealt.withColumn(row, F.row_number().over(within)).join(begins, ["shard", block])
+    return (dealt(placed).withColumn(row, F.row_number().over(within)).join(F.broadcast(begins), ["shard", block])
             .withColumn("slot", (F.col(begin) + F.col(row) - 1).cast("long"))
-            .select(*(c for c in names if c != place), "shard", "slot"))
+            .select(*(c for c in placed.columns if c != place), "shard", "slot"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Put every document into one of 16 shards of equal row counts."""
+    """Shuffle all documents, texts included, into 16 shards of equal row counts.
+
+    Each row has the document's place, what tells whether it arrived whole, and the document itself.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read_documents(spark, folder).select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffle_into_shards(docs).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return shuffle_into_shards(read_documents(spark, folder)).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+        "text", "lang", "source", "n_chars")

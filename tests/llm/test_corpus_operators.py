@@ -149,6 +149,12 @@ def test_shards_are_exact(spark, odd_documents, texts):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_the_documents_themselves(spark, odd_documents):
+    columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    dealt = shuffled_shards.sharded_documents(spark, odd_documents).select(*columns)
+    assert sorted(map(repr, dealt.collect())) == sorted(map(repr, read_documents(spark, odd_documents).select(*columns).collect()))
+
+
 def test_shards_keep_columns_of_any_name(spark):
     names = ["place", "_place", "_chance", "_block", "_row", "_begin", "part", "n"]
     made = spark.range(50).select("id", *(F.col("id").alias(n) for n in names), F.lit("old").alias("shard"))
