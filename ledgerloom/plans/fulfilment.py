@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import order_date
-from ledgerloom.plans.common import distinct_lines
+from ledgerloom.plans.common import distinct_lines, left_join_known
 from ledgerloom.sources.tables import Tables
 
 # The way of a shipment, least advanced first.
@@ -29,7 +29,7 @@ def track_order_fulfilment(spark: SparkSession, sf_dir: str) -> DataFrame:
     steps = F.array(*map(F.lit, SHIPMENT_STEPS))
     step = F.array_position(steps, F.col("shipment_status"))
     shipments = t.deliveries.select("shipment_id", F.lit(True).alias("known"), F.nullif(step, F.lit(0)).alias("step"))
-    per_order = (distinct_lines(t).select("order_id", "shipment_id").join(shipments, "shipment_id", "left")
+    per_order = (left_join_known(distinct_lines(t).select("order_id", "shipment_id"), shipments, "shipment_id")
                  .groupBy("order_id").agg(F.count(F.lit(1)).alias("lines"),
                                           F.count_if(F.col("step") == len(SHIPMENT_STEPS)).alias("delivered_lines"),
                                           F.count_if(F.col("known").isNull()).alias("waiting_lines"),

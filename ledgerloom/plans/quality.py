@@ -16,6 +16,7 @@ from ledgerloom.functions.reviews import accept_repeated_keys, is_valid_json
 from ledgerloom.operators.checks import (domain_violations, duplicate_keys, id_text, orphans,
                                          require_rows, row_breaks_rules, rule_violation_counts)
 from ledgerloom.operators.sinks import publish, read_latest, read_version
+from ledgerloom.plans.common import left_join_known
 from ledgerloom.session import input_folder
 from ledgerloom.sources.schemas import (ALL_TABLES, OPERATIONAL_TABLES, ORDER_STATUSES,
                                         SCHEMAS, SHIPMENT_STATUSES, column_rules)
@@ -250,9 +251,9 @@ def classify_order_lines(t: Tables) -> DataFrame:
              .agg(F.count_distinct("line_item_id").alias("_ids"))
              .filter(F.col("_ids") >= 2)
              .select("order_id", "product_id", F.lit(True).alias("_twice")))
-    marked = (counted.join(orders.distinct(), "order_id", "left")
+    marked = (left_join_known(counted, ships, "shipment_id")
+              .join(orders.distinct(), "order_id", "left")
               .join(goods, "product_id", "left")
-              .join(ships, "shipment_id", "left")
               .join(twice, ["order_id", "product_id"], "left"))
     reasons = F.filter(F.array(
         F.when(F.col("order_id").isNotNull() & F.col("_has_order").isNull(), F.lit("unknown_order")),
