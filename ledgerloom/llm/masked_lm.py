@@ -255,6 +255,11 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(total, mean)
 
 
+def training_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """All texts, in two tasks a core at most: each task shuffles a copy of the network."""
+    return docs.select(F.col(text_col).alias("text")).coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+
+
 def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", rounds: int = ROUNDS) -> Parameters:
     """Train on all texts; one averaged copy a round reaches the driver."""
     spark = docs.sparkSession
@@ -263,7 +268,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round
     ends = np.cumsum([v.size for v in net.values()])[:-1]
     passes = min(MOST_PASSES, -(-LEAST_PLACES // (int(MASKED * vocabulary.places) + 1)))
     words = spark.sparkContext.broadcast(vocabulary)   # WORDS entries
-    texts = docs.select(F.col(text_col).alias("text"))
+    texts = training_texts(docs, text_col)
     for k in range(rounds):
         current = spark.sparkContext.broadcast(net)    # 6 MB, whatever the corpus
 
