@@ -52,6 +52,7 @@ MEMBERS_AT_ONCE = 500
 SKETCH_BITS = 9     # of a shingle's hash, which name its part of the range
 SKETCH_NUMBERS = (1 << SKETCH_BITS) // 64
 WIDE_BITS, WIDE_ABOVE = 12, 800
+MARK_BITS = 27      # of a shingle's hash, which name its mark
 SIGNATURE = "doc_id long, n_shingles int, low long, high long, sketch array<long>, wide array<long>, prefix array<long>"
 
 
@@ -133,6 +134,37 @@ def signatures(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, SIGNATURE)
 
 
+def marks(shingles: DataFrame) -> np.ndarray:
+    """One bit for each of ``2 ** MARK_BITS`` parts of the hash range, set where one of the shingles is."""
+    part = F.shiftrightunsigned("shingle", 64 - MARK_BITS)
+    found = (shingles.select(F.shiftright(part, 6).alias("number"), F.element_at(
+                F.array(*[F.lit(1 << i if i < 63 else -1 << 63) for i in range(64)]), (part % 64 + 1).cast("int")).alias("bit"))
+             .groupBy("number").agg(F.bit_or("bit").alias("bits")).toArrow())   # 32 MB at most
+    numbers = np.zeros(1 << MARK_BITS - 6, np.int64)
+    numbers[found.column("number").to_numpy()] = found.column("bits").to_numpy()
+    return numbers.view(np.uint64)
+
+
+def marked_postings(groups: DataFrame, marked: np.ndarray) -> DataFrame:
+    """``group, size, position, shingle`` for the shingles in the prefixes of ``group, size, prefix`` that have a mark."""
+    shared = groups.sparkSession.sparkContext.broadcast(marked)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefixes = batch.column(2)
+            shingles = prefixes.flatten().to_numpy()
+            part = shingles.view(np.uint64) >> np.uint64(64 - MARK_BITS)
+            at = np.flatnonzero(shared.value[part >> np.uint64(6)] >> (part & np.uint64(63)) & np.uint64(1))
+            sizes = prefixes.value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)[at]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                 pa.array((at - (np.cumsum(sizes) - sizes)[row]).astype(np.int32)), pa.array(shingles[at])],
+                ["group", "size", "position", "shingle"])
+
+    return groups.select("group", "size", "prefix").mapInArrow(run, "group long, size int, position int, shingle long")
+
+
 def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links of each leader, whose row comes first, to the members after it."""
     key = own = None
@@ -235,12 +267,13 @@ def _first_pairs(postings: DataFrame) -> DataFrame:
             .select(F.col("leader").alias("a"), F.col("member").alias("b")))
 
 
-def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs of sets that may be similar enough but are in no common component yet."""
+def _remaining_pairs(postings: DataFrame, sets: DataFrame, components: DataFrame, folder: str) -> DataFrame:
+    """All pairs of sets that may be similar enough but are in no common component yet; ``folder`` takes a step's rows."""
     labelled = (sets.join(components, sets["set_id"] == components["id"], "left")
                 .select("group", "set_id", "n_shingles", "sketch", F.coalesce("component", "set_id").alias("component")))
     spans = labelled.groupBy("group").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-    met = postings.select("shingle", "group", "size", "rest").join(spans, "group")
+    postings.select("shingle", "group", "size", "rest").join(spans, "group").write.parquet(f"{folder}/met")
+    met = postings.sparkSession.read.parquet(f"{folder}/met")
     open_shingles = met.groupBy("shingle").agg(F.min("least").alias("least"), F.max("most").alias("most")).filter("least <> most")
     members = (met.select("shingle", "group", "size", "rest").join(open_shingles.select("shingle"), "shingle")
                .join(labelled, "group").select("shingle", "component", "set_id", "size", "rest")).checkpoint()
@@ -283,15 +316,18 @@ def _near_duplicates(docs: DataFrame) -> DataFrame:
     identity = ["n_shingles", "low", "high"]
     filled = signed.filter("n_shingles > 0")
 
-    (filled.groupBy(*identity).agg(F.min("doc_id").alias("set_id"), *(F.first(c).alias(c) for c in ("sketch", "wide", "prefix")))
-     .withColumn("group", F.min("set_id").over(Window.partitionBy("n_shingles", F.xxhash64("prefix"))))
-     .write.parquet(f"{folder}/sets"))
+    # Sets are found by their digests; only then is the rest of one signature fetched for each.
+    chosen = (filled.groupBy(*identity).agg(F.min("doc_id").alias("set_id"), F.first(F.xxhash64("prefix")).alias("start"))
+              .withColumn("group", F.min("set_id").over(Window.partitionBy("n_shingles", "start"))).drop("start"))
+    (chosen.join(filled.select(F.col("doc_id").alias("set_id"), "sketch", "wide", "prefix"), "set_id")
+     .dropDuplicates(["set_id"]).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    everywhere = (sets.filter("set_id = `group`")
-                  .select("group", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("position", "shingle")))
-    # Most shingles occur in one group only and are left behind here.
-    meeting = everywhere.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("shingle")
-    everywhere.join(meeting, "shingle").write.parquet(f"{folder}/postings")
+    groups = sets.filter("set_id = `group`").select("group", F.col("n_shingles").alias("size"), "prefix")
+    # Most shingles occur in one group only and are left behind here, nearly all before the join.
+    (groups.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+     .filter("n > 1").select("shingle").write.parquet(f"{folder}/meeting"))
+    meeting = spark.read.parquet(f"{folder}/meeting")
+    marked_postings(groups, marks(meeting)).join(meeting, "shingle").write.parquet(f"{folder}/postings")
     size_class = F.floor(F.log(F.col("size")) / math.log(100 / PERCENT)).cast("int")
     postings = (spark.read.parquet(f"{folder}/postings")
                 .withColumns({"size_class": size_class, "rest": F.col("size") - F.col("position")}))
@@ -299,7 +335,7 @@ def _near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text")
     inside = sets.filter("set_id <> `group`").select(F.col("group").alias("a"), F.col("set_id").alias("b"))
     links = verify(possible(_first_pairs(postings).union(inside), sets), texts).checkpoint()
-    rest = verify(possible(_remaining_pairs(postings, sets, connected_components(links)), sets), texts)
+    rest = verify(possible(_remaining_pairs(postings, sets, connected_components(links), folder), sets), texts)
     components = connected_components(links.union(rest))
     classes = (sets.join(components, sets["set_id"] == components["id"], "left")
                .select(*identity, F.coalesce("component", "set_id").alias("component_id")))

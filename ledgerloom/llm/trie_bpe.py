@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.llm.documents import read_documents, text_slices
+from ledgerloom.llm.documents import bound_batches, read_documents, text_slices
 from ledgerloom.llm.pretokens import piece_starts
 
 PIECE_BYTES = 2 << 20
@@ -234,6 +234,7 @@ def decode_column(ids: pa.Array, token_bytes: pa.Array) -> pa.Array:
 def _with_column(df: DataFrame, source: str, name: str, kind: T.DataType,
                  make: Callable[[pa.Array], pa.Array]) -> DataFrame:
     """``df`` with column ``name`` made from the Arrow column ``source``, replacing one of that name."""
+    bound_batches(df.sparkSession)
     kept = [c for c in df.columns if c != name]
     schema = T.StructType([*df.select(*kept).schema.fields, T.StructField(name, kind)])
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from ledgerloom.llm import masked_lm
+import numpy as np
+
+from ledgerloom.llm import documents, masked_lm, prefix_join
 
 
 def test_networks_trained_at_once_follow_the_cores(spark):
@@ -10,3 +12,22 @@ def test_networks_trained_at_once_follow_the_cores(spark):
     texts = masked_lm.training_texts(docs)
     assert texts.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     assert texts.distinct().count() == 500
+
+
+def test_only_marked_shingles_become_postings(spark):
+    values = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63, 300, np.int64).tolist()
+    rows = [(7, 120, values[:120]), (8, 0, []), (9, 180, values[120:])]
+    groups = spark.createDataFrame(rows, "group long, size int, prefix array<long>").coalesce(1)
+    marked = prefix_join.marks(spark.createDataFrame([(v,) for v in values[::3]], "shingle long"))
+    found = {tuple(r) for r in prefix_join.marked_postings(groups, marked).collect()}
+    assert found == {(g, n, p, v) for g, n, prefix in rows for p, v in enumerate(prefix) if v in values[::3]}
+
+
+def test_batches_of_texts_are_bounded(spark):
+    kept = spark.conf.get(documents.BATCH_BYTES)
+    try:
+        spark.conf.set(documents.BATCH_BYTES, "256m")
+        documents.bound_batches(spark)
+        assert spark.conf.get(documents.BATCH_BYTES) == f"{documents.SLICE_BYTES}b"
+    finally:
+        spark.conf.set(documents.BATCH_BYTES, kept)
