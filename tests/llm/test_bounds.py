@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from ledgerloom.llm import documents, masked_lm, prefix_join
+from ledgerloom.llm import documents, language_id, masked_lm, prefix_join
 
 
 def test_networks_trained_at_once_follow_the_cores(spark):
@@ -31,3 +31,10 @@ def test_batches_of_texts_are_bounded(spark):
         assert spark.conf.get(documents.BATCH_BYTES) == f"{documents.SLICE_BYTES}b"
     finally:
         spark.conf.set(documents.BATCH_BYTES, kept)
+
+
+def test_each_text_is_judged_once(spark, odd_documents):
+    kept = language_id.keep_identified(documents.read_documents(spark, odd_documents))
+    kept.collect()
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
