@@ -49,6 +49,7 @@ MASKED = 1 / 8                 # share of the places that a pass masks and predi
 LEAST_PLACES = 2_000_000       # smaller corpora are gone over several times, to mask about as many
 MOST_PASSES = 200
 MERGED = 8                     # copies averaged by one task
+COPY_PLACES = 250_000          # masked places that are worth a further copy in a round
 Parameters = dict[str, np.ndarray]
 
 
@@ -255,9 +256,13 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _packed(total, mean)
 
 
-def training_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """All texts, in two tasks a core at most: each task shuffles a copy of the network."""
-    return docs.select(F.col(text_col).alias("text")).coalesce(2 * docs.sparkSession.sparkContext.defaultParallelism)
+def training_texts(docs: DataFrame, text_col: str = "text", masked: int | None = None) -> DataFrame:
+    """All texts, in two tasks a core at most, and in fewer if a round masks few places: each task
+    shuffles a copy of the network, whatever the number of its texts."""
+    most = 2 * docs.sparkSession.sparkContext.defaultParallelism
+    if masked is not None:
+        most = min(most, masked // COPY_PLACES + 1)
+    return docs.select(F.col(text_col).alias("text")).coalesce(most)
 
 
 def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", rounds: int = ROUNDS) -> Parameters:
@@ -268,7 +273,7 @@ def train(docs: DataFrame, vocabulary: Vocabulary, text_col: str = "text", round
     ends = np.cumsum([v.size for v in net.values()])[:-1]
     passes = min(MOST_PASSES, -(-LEAST_PLACES // (int(MASKED * vocabulary.places) + 1)))
     words = spark.sparkContext.broadcast(vocabulary)   # WORDS entries
-    texts = training_texts(docs, text_col)
+    texts = training_texts(docs, text_col, int(MASKED * vocabulary.places * passes / rounds))
     for k in range(rounds):
         current = spark.sparkContext.broadcast(net)    # 6 MB, whatever the corpus
 

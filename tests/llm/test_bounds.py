@@ -14,6 +14,13 @@ def test_networks_trained_at_once_follow_the_cores(spark):
     assert texts.distinct().count() == 500
 
 
+def test_networks_trained_at_once_follow_the_corpus(spark):
+    docs = spark.range(0, 500, 1, 300).selectExpr("cast(id as string) as text")
+    few = masked_lm.training_texts(docs, masked=2 * masked_lm.COPY_PLACES)
+    assert few.rdd.getNumPartitions() == 3
+    assert few.distinct().count() == 500
+
+
 def test_only_marked_shingles_become_postings(spark):
     values = np.random.default_rng(1).integers(-2 ** 63, 2 ** 63, 300, np.int64).tolist()
     rows = [(7, 120, values[:120]), (8, 0, []), (9, 180, values[120:])]
