@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerloom.llm.documents import read_documents
-from ledgerloom.llm.trie_bpe import (ROWS_AT_ONCE, PieceCache, Vocabulary, default_vocabulary_path,
+from ledgerloom.llm.trie_bpe import (ROWS_AT_ONCE, PieceCache, Vocabulary, byte_alphabet, default_vocabulary_path,
                                      encode_column)
 from ledgerloom.session import run_folder
 
@@ -60,9 +60,11 @@ class LibraryTokenizer:
     def encoder(self) -> PieceCache:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(self.spec)
-        return PieceCache(lambda pieces: (e.ids for e in tokenizer.encode_batch_fast(
-            [p.decode() for p in pieces], add_special_tokens=False)))
+        # Pieces need no further splitting, so they go to the library's BPE model at once, in its alphabet.
+        model = Tokenizer.from_str(self.spec).model
+        shown = {byte: character for character, byte in byte_alphabet().items()}
+        return PieceCache(lambda pieces: ([token.id for token in model.tokenize(p.decode("latin-1").translate(shown))]
+                                          for p in pieces))
 
 
 def _restore(spec: str, special: dict[bytes, int]) -> LibraryTokenizer:

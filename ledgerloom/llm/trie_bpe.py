@@ -204,17 +204,11 @@ def encode_column(column: pa.Array, encode: Callable[[list[bytes]], list[bytes]]
         if len(ordinary) < len(distinct):
             rest = iter(ordinary)
             ordinary = [array("i", [special[p]]).tobytes() if p in special else next(rest) for p in distinct]
-        size = np.fromiter(map(len, ordinary), np.int64, len(ordinary)) // 4
-        flat = np.frombuffer(b"".join(ordinary), np.int32)
-        which = pieces.indices.to_numpy()
-        count = size[which]
-        ends = np.cumsum(count)
-        total = int(ends[-1]) if len(ends) else 0
-        shift = (np.cumsum(size) - size)[which] - (ends - count)
-        parts.append(flat[np.repeat(shift, count) + np.arange(total)])
+        packed = pa.array(ordinary, pa.large_binary()).take(pieces.indices)
+        ends = np.frombuffer(packed.buffers()[1], np.int64, len(packed) + 1) // 4
+        parts.append(np.frombuffer(packed.buffers()[2] or b"", np.int32, int(ends[-1])))
         # Tokens of a row: those of the pieces that start in it.
-        upto = np.concatenate([[0], ends])[np.searchsorted(starts, rows.offsets)]
-        lengths.append(np.diff(upto))
+        lengths.append(np.diff(ends[np.searchsorted(starts, rows.offsets)]))
         pa.default_memory_pool().release_unused()
     bounds = np.cumsum(np.concatenate(lengths)).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(parts)))

@@ -61,6 +61,14 @@ def test_token_files_hold_the_corpus_in_order(spark, odd_documents, texts):
         start += len(ids)
 
 
+def test_pieces_sent_to_the_model_give_the_ids_of_whole_texts():
+    path = trie_bpe.default_vocabulary_path()
+    tokenizer, library = token_orc.LibraryTokenizer(path), Tokenizer.from_file(path)
+    texts = random_texts(2000) + ["".join(map(chr, range(0x250)))]
+    ids = trie_bpe.encode_column(pa.array(texts), tokenizer.encoder, tokenizer.special, 1000).to_pylist()
+    assert ids == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
 def test_fingerprints_of_edited_documents(spark, odd_documents, texts):
     rows = {r["doc_id"]: r for r in chunk_fingerprints.edited_document_likeness(spark, odd_documents).collect()}
     ids = sorted(texts)
