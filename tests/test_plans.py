@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerloom.plans import cube, facts, reports
+from ledgerloom.plans import cube, distinct_counts, facts, reports
 
 
 def _plan(df) -> str:
@@ -33,3 +33,12 @@ def test_daily_window_filter_is_pushed_to_the_scan(spark, sf_tiny):
 def test_scans_read_only_needed_columns(spark, sf_tiny):
     plan = _plan(reports.store_sales_streak(spark, sf_tiny))
     assert "ReadSchema: struct<order_datetime:timestamp_ntz,store_id:bigint>" in plan
+
+
+def test_members_are_dealt_out_before_repeats_are_dropped(spark):
+    summary = spark.createDataFrame([], "order_date date, storekey long, productkey long, "
+                                        "members array<struct<order_id: long, customerkey: long>>")
+    tree = _plan(distinct_counts.count_members(summary)).split("\n\n")[0].splitlines()
+    steps = [line.split("(")[0].strip(" +-:*") for line in tree]
+    combined = steps.index("Generate")  # the lines above a step are those that follow it
+    assert next(s for s in reversed(steps[:combined]) if s != "Project") == "Exchange"
