@@ -62,14 +62,25 @@ def parse_inserts(records: DataFrame, tables: tuple[str, ...] = OPERATIONAL_TABL
     formed = (F.coalesce(F.size(F.array_except("names", F.try_element_at(known, F.col("table_name")))) == 0, F.lit(False))
               & (F.size("names") == F.size("values")) & (F.size(F.array_distinct("names")) == F.size("names"))
               & (F.col("between") == F.repeat(F.lit(","), F.size("names") - 1)))
-    # Arrays keep the generated code small: one entry for each known column, in their order.
-    given = F.transform(F.array(*map(F.lit, kinds)), lambda name: F.get("plain", (F.array_position("names", name) - 1).cast("int")))
-    placed = (split.select("record", "table_name", "names", formed.alias("formed"), F.transform("values", _plain).alias("plain"))
+    # Only the columns of a record's own table are looked for among its names, in their order.
+    own = {name: [f.name for f in SCHEMAS[name] if not isinstance(f.dataType, T.BinaryType)] for name in tables}
+    columns = F.create_map(*[x for name in tables for x in (F.lit(name), F.array(*map(F.lit, own[name])))])
+    # Spark compiles this array, but would interpret a function that is applied to each of its elements.
+    given = F.array(*[F.get("plain", (F.array_position("names", F.get("columns", F.lit(k))) - 1).cast("int"))
+                      for k in range(max(map(len, own.values())))])
+    table = (F.array_position(F.array(*map(F.lit, tables)), F.col("table_name")) - 1).cast("int")
+
+    def value(name: str) -> Column:
+        places = F.array(*[F.lit(own[t].index(name) if name in own[t] else None).cast("int") for t in tables])
+        return F.get("given", F.get(places, F.col("table")))
+
+    placed = (split.select("record", "table_name", "names", formed.alias("formed"), F.transform("values", _plain).alias("plain"),
+                            F.try_element_at(columns, F.col("table_name")).alias("columns"))
               # Without this explode of one element Spark would compute the array again for each column.
-              .select("record", "table_name", "formed", F.explode(F.array(given)).alias("given")))
+              .select("record", "table_name", table.alias("table"), "formed", F.explode(F.array(given)).alias("given")))
     typed = placed.select("record", "table_name", "formed", F.size(F.filter("given", lambda v: v.isNotNull())).alias("number"), *[
-        F.when(F.get("given", F.lit(i))["kind"] == _kind(kind), F.get("given", F.lit(i))["text"]).try_cast(kind).alias(name)
-        for i, (name, kind) in enumerate(kinds.items())])
+        F.when(value(name)["kind"] == _kind(kind), value(name)["text"]).try_cast(kind).alias(name)
+        for name, kind in kinds.items()])
     whole = F.col("formed") & (F.col("number") == sum(F.col(name).isNotNull().cast("int") for name in kinds))
     checked = typed.withColumn("whole", whole)
     return checked.select(F.nullif("table_name", F.lit("")).alias("table_name"),

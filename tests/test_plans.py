@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerloom.plans import cube, distinct_counts, facts, reports
+from ledgerloom.sources.text_records import parse_inserts
 
 
 def _plan(df) -> str:
@@ -42,3 +43,8 @@ def test_members_are_dealt_out_before_repeats_are_dropped(spark):
     steps = [line.split("(")[0].strip(" +-:*") for line in tree]
     combined = steps.index("Generate")  # the lines above a step are those that follow it
     assert next(s for s in reversed(steps[:combined]) if s != "Project") == "Exchange"
+
+
+def test_columns_of_insert_records_are_looked_up_in_compiled_code(spark):
+    records = spark.createDataFrame([], "record string")
+    assert "* Generate" in _plan(parse_inserts(records))
